@@ -38,19 +38,22 @@ class Feeds:
         )
 
 
-def clean_feed(landing: Landing, feed: str, files: DataFrame | None = None) -> DataFrame:
+def clean_feed(landing: Landing, feed: str, files: DataFrame | None = None, keep_uniq_id: bool = False) -> DataFrame:
     """Cleaned rows of one feed's files (all its landed files by default).
 
-    Output: `file_name` and the feed's staged columns.
+    Output: `file_name` and the feed's staged columns, plus `uniq_id` when
+    `keep_uniq_id` is set (for tracing rows across files).
     """
     files = landing.files(feed) if files is None else files
     rows = attach_file_flags(landing.rows(feed), files)
+    ids = []
     if feed in (ORDERS, ACTIVITY):
         rows = drop_repeated_keys(rows, "uniq_id", "file_name", applies=F.col("has_uniq_id"))
-        rows = drop_technical_columns(rows)
+        ids = ["uniq_id"] if keep_uniq_id else []
+        rows = rows.drop("id") if keep_uniq_id else drop_technical_columns(rows)
     if feed == ORDERS:
         rows = default_status(rows, "has_status")
-    return rows.select("file_name", *column_names(STAGE_COLUMNS[feed]))
+    return rows.select("file_name", *ids, *column_names(STAGE_COLUMNS[feed]))
 
 
 def clean_orders(landing: Landing, files: DataFrame | None = None) -> DataFrame:
