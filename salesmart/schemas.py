@@ -46,7 +46,7 @@ def spark_type(name: str) -> T.DataType:
     return _SIMPLE_TYPES[name]
 
 
-def _struct(fields: list[tuple[str, str]]) -> T.StructType:
+def struct_type(fields: list[tuple[str, str]]) -> T.StructType:
     return T.StructType([T.StructField(n, spark_type(t), True) for n, t in fields])
 
 
@@ -126,15 +126,15 @@ VARCHAR_LENGTHS: dict[str, dict[str, int]] = {
 
 def stage_schema(feed: str) -> T.StructType:
     """Schema of a cleaned feed row: the source file name plus the staged columns."""
-    return _struct([("file_name", "string")] + STAGE_COLUMNS[feed])
+    return struct_type([("file_name", "string")] + STAGE_COLUMNS[feed])
 
 
 def raw_schema(feed: str) -> T.StructType:
-    return _struct(RAW_COLUMNS[feed])
+    return struct_type(RAW_COLUMNS[feed])
 
 
 def mart_schema(table: str) -> T.StructType:
-    return _struct(MART_COLUMNS[table])
+    return struct_type(MART_COLUMNS[table])
 
 
 def column_names(fields: list[tuple[str, str]]) -> list[str]:
