@@ -72,30 +72,23 @@ class IncompleteDelivery(RuntimeError):
     """A feed delivered no file for the batch a job was asked to load."""
 
 
-def missing_feeds(landing: Landing, kind: str, report_date: dt.date | None = None) -> list[str]:
-    """Feeds with no landed file of this kind (and report date)."""
-    files = landing.files(None, kind, report_date)
-    present = {r.feed for r in files.select("feed").distinct().collect()}
-    return [f for f in FEEDS if f not in present]
-
-
 def require_delivery(landing: Landing, kind: str, report_date: dt.date | None = None) -> None:
-    missing = missing_feeds(landing, kind, report_date)
+    """Check a batch before loading it: every feed delivered at least one file,
+    and no file's header has a column its feed does not declare.
+
+    Reads only the distinct (feed, header column) pairs of the batch's files.
+    """
+    files = landing.files(None, kind, report_date)
+    pairs = files.select("feed", F.explode_outer("header").alias("c")).distinct().collect()
+    missing = [f for f in FEEDS if f not in {r.feed for r in pairs}]
     if missing:
         what = kind if report_date is None else f"{kind} {report_date}"
         raise IncompleteDelivery(f"no {what} file for {', '.join(missing)}")
-
-
-def check_headers(files: DataFrame, feed: str) -> None:
-    """Fail when a file's header has a column the feed does not declare.
-
-    Reads only the distinct header names of the given files.
-    """
-    known = {n for n, _ in RAW_COLUMNS[feed]}
-    names = {r.c for r in files.select(F.explode("header").alias("c")).distinct().collect()}
-    unknown = sorted(names - known)
-    if unknown:
-        raise ValueError(f"{feed}: header columns not in the declared schema: {unknown}")
+    for feed in FEEDS:
+        known = {n for n, _ in RAW_COLUMNS[feed]}
+        unknown = sorted({r.c for r in pairs if r.feed == feed and r.c is not None} - known)
+        if unknown:
+            raise ValueError(f"{feed}: header columns not in the declared schema: {unknown}")
 
 
 def counts_frame(spark: SparkSession, counts: dict[str, int], value: str) -> DataFrame:
@@ -108,8 +101,6 @@ def bootstrap(landing: Landing, wh: Warehouse) -> DataFrame:
     Returns one row per table with the rows it holds afterwards.
     """
     require_delivery(landing, SNAPSHOT)
-    for feed in FEEDS:
-        check_headers(landing.snapshot_files(feed), feed)
     wh.create()
     snap = cleaned_snapshot(landing)
     for feed in FEEDS:
@@ -133,7 +124,6 @@ def stage_batch(landing: Landing, wh: Warehouse, report_date: dt.date | str) ->
     added = {}
     for feed in FEEDS:
         files = landing.increment_files(feed, day)
-        check_headers(files, feed)
         added[f"{STAGE}.{feed}"] = wh.replace_partition(f"{STAGE}.{feed}", day.isoformat(), clean_feed(landing, feed, files))
     return added
 
@@ -210,8 +200,17 @@ def daily_sales_by_date(wh: Warehouse) -> DataFrame:
 
 
 def stage_increment(landing: Landing, wh: Warehouse, report_date: dt.date | str) -> DataFrame:
-    """Stage one report date's increment files; rows staged per file."""
+    """Stage one report date's increment files; rows staged per file.
+
+    Feeds without a file that day stage nothing; a header with an undeclared
+    column fails before anything is written.
+    """
     day = as_date(report_date)
+    pairs = landing.files(None, INCREMENT, day).select("feed", F.explode_outer("header").alias("c")).distinct().collect()
+    for feed in FEEDS:
+        unknown = sorted({r.c for r in pairs if r.feed == feed and r.c is not None} - {n for n, _ in RAW_COLUMNS[feed]})
+        if unknown:
+            raise ValueError(f"{feed}: header columns not in the declared schema: {unknown}")
     stage_batch(landing, wh, day)
     parts = []
     for feed in FEEDS:

@@ -23,13 +23,18 @@ def header_flags(files: DataFrame) -> DataFrame:
     )
 
 
-def attach_file_flags(rows: DataFrame, files: DataFrame) -> DataFrame:
+def attach_file_flags(rows: DataFrame, files: DataFrame, files_bound: int | None = None) -> DataFrame:
     """Keep the rows of the listed files and add their header flags.
 
     The manifest side is broadcast when its size check passes, so the feed
-    rows are not shuffled for this join.
+    rows are not shuffled for this join.  `files_bound`, a known upper bound
+    on the number of files, saves counting them.
     """
-    flags = broadcast_if_small(header_flags(files), MANIFEST_BROADCAST_ROWS)
+    flags = header_flags(files)
+    if files_bound is not None:
+        flags = F.broadcast(flags) if files_bound <= MANIFEST_BROADCAST_ROWS else flags
+    else:
+        flags = broadcast_if_small(flags, MANIFEST_BROADCAST_ROWS)
     return rows.join(flags, "file_name", "inner")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import to_day
 from salesmart.functions.money import REFUND_STATUS
 from salesmart.operators.clean import attach_file_flags
-from salesmart.operators.joins import MANIFEST_BROADCAST_ROWS, broadcast_if_small
+from salesmart.operators.joins import MANIFEST_BROADCAST_ROWS
 from salesmart.plans.staging import (
     CLEAN_ORDERS_SQL,
     CLEANED_ACTIVITY_ROWS_SQL,
@@ -30,7 +30,7 @@ def dedup_report(landing: Landing) -> DataFrame:
     parts = []
     for feed in (ORDERS, ACTIVITY):
         files = landing.files(feed)
-        rows = attach_file_flags(landing.rows(feed), files)
+        rows = attach_file_flags(landing.rows(feed), files, landing.manifest_rows())
         per_key = rows.groupBy("file_name", "uniq_id", "has_uniq_id").agg(F.count(F.lit(1)).alias("n"))
         dropped = F.col("has_uniq_id") & (F.col("n") > 1)
         per_file = per_key.groupBy("file_name").agg(
@@ -59,7 +59,9 @@ def late_rows_report(landing: Landing) -> DataFrame:
     parts = []
     for feed in FEEDS:
         files = landing.files(feed, INCREMENT)
-        dates = broadcast_if_small(files.select("file_name", "report_date"), MANIFEST_BROADCAST_ROWS)
+        dates = files.select("file_name", "report_date")
+        if landing.manifest_rows() <= MANIFEST_BROADCAST_ROWS:
+            dates = F.broadcast(dates)
         day = F.col("day")
         stats = (
             clean_feed(landing, feed, files)

@@ -45,7 +45,19 @@ def clean_feed(landing: Landing, feed: str, files: DataFrame | None = None, keep
     `keep_uniq_id` is set (for tracing rows across files).
     """
     files = landing.files(feed) if files is None else files
-    rows = attach_file_flags(landing.rows(feed), files)
+    return clean_rows(landing.rows(feed), files, feed, landing.manifest_rows(), keep_uniq_id)
+
+
+def clean_rows(
+    raw: DataFrame, files: DataFrame, feed: str, files_bound: int | None = None, keep_uniq_id: bool = False
+) -> DataFrame:
+    """Clean raw feed rows (from the landed tables or read from CSV files).
+
+    `files` is the manifest of the files to clean, giving each file's header;
+    rows of other files are dropped.  `files_bound` is a known upper bound on
+    its size, used to decide the broadcast without counting.
+    """
+    rows = attach_file_flags(raw, files, files_bound)
     ids = []
     if feed in (ORDERS, ACTIVITY):
         rows = drop_repeated_keys(rows, "uniq_id", "file_name", applies=F.col("has_uniq_id"))

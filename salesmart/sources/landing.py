@@ -12,7 +12,7 @@ that file's rows; the header is what tells an absent column from a NULL one.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,17 @@ class Landing:
     orders: DataFrame
     activity: DataFrame
     research: DataFrame
+    _sizes: dict = field(default_factory=dict, compare=False, repr=False)
+
+    def manifest_rows(self) -> int:
+        """Number of landed files, counted once per landing.
+
+        Any subset of the manifest is at most this large, which is what
+        decides whether manifest joins may broadcast.
+        """
+        if "manifest" not in self._sizes:
+            self._sizes["manifest"] = self.manifest.count()
+        return self._sizes["manifest"]
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Landing":
