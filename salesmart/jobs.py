@@ -372,3 +372,12 @@ WHERE CAST(date_time AS DATE) = DATE '{{day}}'
   AND (kind = 'snapshot' OR report_date BETWEEN DATE '{{start}}' AND DATE '{{end}}')
 GROUP BY item_id, customer_id, status
 """
+
+
+def run_jdbc_table_io(spark: SparkSession, landing_dir: str, url: str, properties: dict | None = None) -> DataFrame:
+    """Write the snapshot's item dimension to a database over JDBC (replacing
+    the table) and read it back in parallel partitions on `item_id`."""
+    from salesmart.plans.dimensions import run_build_items
+    from salesmart.sources.jdbc import round_trip
+
+    return round_trip(run_build_items(spark, landing_dir), url, "D_ITEM", "item_id", properties)
