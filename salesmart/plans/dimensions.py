@@ -148,9 +148,15 @@ def new_items(orders: DataFrame, d_item: DataFrame) -> DataFrame:
 
 
 def bootstrap_state(landing: Landing) -> tuple[Feeds, DataFrame, DataFrame, DataFrame]:
-    """Cleaned snapshot and the three dimensions a bootstrap builds from it."""
+    """Cleaned snapshot and the three dimensions a bootstrap builds from it.
+
+    The calendar is read several times downstream (broadcast lookups, the
+    next free key, anti-joins), so it is checkpointed once rather than
+    recomputed from the three feeds each time; it holds one row per day.
+    """
     snap = cleaned_snapshot(landing)
-    return snap, build_calendar(snap), build_customers(snap.orders), build_items(snap.orders)
+    calendar = build_calendar(snap).checkpoint(eager=True)
+    return snap, calendar, build_customers(snap.orders), build_items(snap.orders)
 
 
 def run_build_calendar(spark: SparkSession, landing_dir: str) -> DataFrame:

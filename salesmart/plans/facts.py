@@ -100,7 +100,7 @@ def day_after_load(landing: Landing, report_date: dt.date | str) -> tuple[Feeds,
     """Staged feeds and calendar once bootstrap and `report_date`'s load ran."""
     snap, calendar, _, _ = bootstrap_state(landing)
     staged = snap.union(cleaned_increment(landing, report_date))
-    return staged, calendar.unionByName(new_calendar_days(staged, calendar))
+    return staged, calendar.unionByName(new_calendar_days(staged, calendar)).checkpoint(eager=True)
 
 
 def run_build_activity(spark: SparkSession, landing_dir: str) -> DataFrame:
