@@ -200,3 +200,58 @@ def test_key_violations_finds_orphans_repeats_and_nulls(spark):
         ],
         key=repr,
     )
+
+
+def test_sessions_chain_across_hours_and_days(spark):
+    from salesmart.plans.activity import sessionize_activity
+
+    # Made-up clicks: every 20 minutes from 22:00 to 02:00 (one session over
+    # midnight), a gap, then two rows at the same instant.
+    start = dt.datetime(2023, 2, 18, 22, 0)
+    stamps = [start + dt.timedelta(minutes=20 * i) for i in range(13)]
+    later = dt.datetime(2023, 2, 19, 9, 0)
+    rows = [("f", s, 1, 7, 1) for s in stamps] + [("f", later, 1, 7, 2), ("f", later, 1, 7, 3)]
+    activity = spark.createDataFrame(rows, "file_name string, date_time timestamp_ntz, action_id int, customer_id bigint, quantity bigint")
+    got = tuples(sessionize_activity(activity))
+    assert got == [(7, start, stamps[-1], 13, 13), (7, later, later, 2, 5)]
+
+
+def test_refund_matches_latest_earlier_sale_across_days_and_ties(spark):
+    from salesmart.plans.revenue import refund_matching
+
+    t = dt.datetime
+    # Made-up lines of one customer and item.
+    rows = [
+        ("f", t(2023, 2, 17, 10), D("5.00"), "shipped"),
+        ("f", t(2023, 2, 18, 9), D("7.00"), "shipped"),
+        ("f", t(2023, 2, 18, 9), None, "shipped"),
+        ("f", t(2023, 2, 18, 9), D("6.00"), "shipped"),
+        ("f", t(2023, 2, 18, 9), D("7.00"), "refunded"),
+        ("f", t(2023, 2, 20, 8), D("1.00"), "refunded"),
+        ("f", t(2023, 2, 20, 8), D("1.00"), "refunded"),
+        ("f", t(2023, 2, 16, 8), D("2.00"), "refunded"),
+    ]
+    orders = spark.createDataFrame(
+        [(f, 1, 2, ts, amt, st) for f, ts, amt, st in rows],
+        "file_name string, customer_id bigint, item_id int, date_time timestamp_ntz, payment_amount decimal(14,2), status string",
+    )
+    got = tuples(refund_matching(orders))
+    assert got == sorted(
+        [
+            ("f", 1, 2, t(2023, 2, 18, 9), D("7.00"), t(2023, 2, 18, 9), D("7.00")),
+            ("f", 1, 2, t(2023, 2, 20, 8), D("1.00"), t(2023, 2, 18, 9), D("7.00")),
+            ("f", 1, 2, t(2023, 2, 20, 8), D("1.00"), t(2023, 2, 18, 9), D("7.00")),
+            ("f", 1, 2, t(2023, 2, 16, 8), D("2.00"), None, None),
+        ],
+        key=repr,
+    )
+
+
+def test_ranks_count_strictly_smaller_values_with_ties(spark):
+    from salesmart.operators.ranking import count_below
+
+    values = [5, 1, 3, 3, None, 9, 1, 1]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v int")
+    got = {r.id: r.below for r in count_below(df, "v", "below", buckets=3).collect()}
+    want = {i: (None if v is None else sum(1 for w in values if w is not None and w < v)) for i, v in enumerate(values)}
+    assert got == want
