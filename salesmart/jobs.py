@@ -19,6 +19,8 @@ the day unchanged.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,16 +60,26 @@ from salesmart.plans.staging import (
     clean_feed,
     cleaned_snapshot,
 )
-from salesmart.schemas import FEEDS, RAW_COLUMNS
+from salesmart.plans.quality import accepted_orders, staging_rejects
+from salesmart.schemas import FEEDS, ORDERS, RAW_COLUMNS
 from salesmart.session import scratch_folder
 from salesmart.sources.landing import INCREMENT, SNAPSHOT, Landing
 from salesmart.warehouse import BATCH, MART, SNAPSHOT_BATCH, STAGE, Warehouse
 
 STAGE_TABLES = [f"{STAGE}.{f}" for f in FEEDS]
+REJECTS = f"{STAGE}.order_rejects"
 DIMENSIONS = [f"{MART}.d_calendar", f"{MART}.d_customer", f"{MART}.d_item"]
 FACTS = [f"{MART}.f_activity", f"{MART}.f_daily_sales"]
 
 
+def concurrently(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark actions from threads, so their jobs share the
+    cluster instead of queueing; re-raises the first failure."""
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 class IncompleteDelivery(RuntimeError):
     """A feed delivered no file for the batch a job was asked to load."""
 
@@ -95,7 +107,17 @@ def counts_frame(spark: SparkSession, counts: dict[str, int], value: str) -> Dat
     return spark.createDataFrame(list(counts.items()), f"table_name string, {value} bigint")
 
 
-def bootstrap(landing: Landing, wh: Warehouse) -> DataFrame:
+def quarantined(wh: Warehouse, feed: str, batch: str, rows: DataFrame, quarantine: bool) -> DataFrame:
+    """With `quarantine`, move order rows the stage schema or the price rule
+    would reject into `stage.order_rejects` for the batch and return the rest;
+    otherwise return the rows unchanged (a bad row then fails the load)."""
+    if not quarantine or feed != ORDERS:
+        return rows
+    wh.replace_partition(REJECTS, batch, staging_rejects(rows))
+    return accepted_orders(rows)
+
+
+def bootstrap(landing: Landing, wh: Warehouse, quarantine: bool = False) -> DataFrame:
     """Reset the warehouse and build it from the snapshot files.
 
     Returns one row per table with the rows it holds afterwards.
@@ -103,38 +125,57 @@ def bootstrap(landing: Landing, wh: Warehouse) -> DataFrame:
     require_delivery(landing, SNAPSHOT)
     wh.create()
     snap = cleaned_snapshot(landing)
-    for feed in FEEDS:
-        wh.replace(f"{STAGE}.{feed}", snap.of(feed).withColumn(BATCH, F.lit(SNAPSHOT_BATCH)))
+
+    def stage(feed: str) -> Callable[[], int]:
+        rows = quarantined(wh, feed, SNAPSHOT_BATCH, snap.of(feed), quarantine)
+        return lambda: wh.replace(f"{STAGE}.{feed}", rows.withColumn(BATCH, F.lit(SNAPSHOT_BATCH)))
+
+    concurrently({feed: stage(feed) for feed in FEEDS})
     staged = wh.staged()
     wh.replace(f"{MART}.d_calendar", build_calendar(staged))
     calendar = wh.read(f"{MART}.d_calendar")
-    wh.replace(f"{MART}.d_customer", build_customers(staged.orders))
-    wh.replace(f"{MART}.d_item", build_items(staged.orders))
-    wh.replace(f"{MART}.f_activity", build_activity(staged.activity, calendar))
-    wh.replace(f"{MART}.f_daily_sales", build_daily_sales(staged.orders, calendar))
+    concurrently(
+        {
+            "d_customer": lambda: wh.replace(f"{MART}.d_customer", build_customers(staged.orders)),
+            "d_item": lambda: wh.replace(f"{MART}.d_item", build_items(staged.orders)),
+            "f_activity": lambda: wh.replace(f"{MART}.f_activity", build_activity(staged.activity, calendar)),
+            "f_daily_sales": lambda: wh.replace(f"{MART}.f_daily_sales", build_daily_sales(staged.orders, calendar)),
+        }
+    )
     return wh.row_counts(STAGE_TABLES + DIMENSIONS + FACTS)
 
 
-def stage_batch(landing: Landing, wh: Warehouse, report_date: dt.date | str) -> dict[str, int]:
+def stage_batch(landing: Landing, wh: Warehouse, report_date: dt.date | str, quarantine: bool = False) -> dict[str, int]:
     """Stage every increment file of one report date, replacing that batch.
 
     Returns the rows staged per stage table.
     """
     day = as_date(report_date)
-    added = {}
-    for feed in FEEDS:
-        files = landing.increment_files(feed, day)
-        added[f"{STAGE}.{feed}"] = wh.replace_partition(f"{STAGE}.{feed}", day.isoformat(), clean_feed(landing, feed, files))
-    return added
+
+    def stage(feed: str) -> Callable[[], int]:
+        def run() -> int:
+            files = landing.increment_files(feed, day)
+            rows = quarantined(wh, feed, day.isoformat(), clean_feed(landing, feed, files), quarantine)
+            return wh.replace_partition(f"{STAGE}.{feed}", day.isoformat(), rows)
+
+        return run
+
+    return concurrently({f"{STAGE}.{feed}": stage(feed) for feed in FEEDS})
 
 
 def extend_dimensions(wh: Warehouse, batch: Feeds) -> dict[str, int]:
     """Add the calendar days, customers and items of newly staged rows."""
-    return {
-        f"{MART}.d_calendar": wh.append(f"{MART}.d_calendar", new_calendar_days(batch, wh.read(f"{MART}.d_calendar"))),
-        f"{MART}.d_customer": wh.append(f"{MART}.d_customer", new_customers(batch.orders, wh.read(f"{MART}.d_customer"))),
-        f"{MART}.d_item": wh.append(f"{MART}.d_item", new_items(batch.orders, wh.read(f"{MART}.d_item"))),
-    }
+    return concurrently(
+        {
+            f"{MART}.d_calendar": lambda: wh.append(
+                f"{MART}.d_calendar", new_calendar_days(batch, wh.read(f"{MART}.d_calendar"))
+            ),
+            f"{MART}.d_customer": lambda: wh.append(
+                f"{MART}.d_customer", new_customers(batch.orders, wh.read(f"{MART}.d_customer"))
+            ),
+            f"{MART}.d_item": lambda: wh.append(f"{MART}.d_item", new_items(batch.orders, wh.read(f"{MART}.d_item"))),
+        }
+    )
 
 
 def publish_facts(wh: Warehouse, day: dt.date | str) -> dict[str, int]:
@@ -150,24 +191,38 @@ def publish_facts(wh: Warehouse, day: dt.date | str) -> dict[str, int]:
     if not keys:
         return {t: 0 for t in FACTS}
     staged = wh.staged()
-    sales = sales_for_day(staged.orders, calendar, d).checkpoint(eager=True)
-    clicks = activity_for_day(staged.activity, calendar, d).checkpoint(eager=True)
+    checked = concurrently(
+        {
+            "sales": lambda: sales_for_day(staged.orders, calendar, d).checkpoint(eager=True),
+            "clicks": lambda: activity_for_day(staged.activity, calendar, d).checkpoint(eager=True),
+        }
+    )
     written = {t: 0 for t in FACTS}
     for key in keys:
-        written[f"{MART}.f_activity"] += wh.replace_partition(
-            f"{MART}.f_activity", key, clicks.where(F.col("date_id") == key)
-        )
-        written[f"{MART}.f_daily_sales"] += wh.replace_partition(
-            f"{MART}.f_daily_sales", key, sales.where(F.col("date_id") == key)
+        counts = concurrently(
+            {
+                f"{MART}.f_activity": lambda: wh.replace_partition(
+                    f"{MART}.f_activity", key, checked["clicks"].where(F.col("date_id") == key)
+                ),
+                f"{MART}.f_daily_sales": lambda: wh.replace_partition(
+                    f"{MART}.f_daily_sales", key, checked["sales"].where(F.col("date_id") == key)
+                ),
+            }
         )
+        for table, n in counts.items():
+            written[table] += n
     return written
 
 
-def load_day(landing: Landing, wh: Warehouse, report_date: dt.date | str) -> DataFrame:
-    """The daily increment for one report date; returns rows added per table."""
+def load_day(landing: Landing, wh: Warehouse, report_date: dt.date | str, quarantine: bool = False) -> DataFrame:
+    """The daily increment for one report date; returns rows added per table.
+
+    With `quarantine`, order rows the stage schema would reject are set aside
+    in `stage.order_rejects` instead of failing the load.
+    """
     day = as_date(report_date)
     require_delivery(landing, INCREMENT, day)
-    added = stage_batch(landing, wh, day)
+    added = stage_batch(landing, wh, day, quarantine)
     added.update(extend_dimensions(wh, wh.staged(day.isoformat())))
     added.update(publish_facts(wh, day))
     return counts_frame(wh.spark, added, "rows_added")

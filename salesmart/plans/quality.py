@@ -19,7 +19,7 @@ from salesmart.plans.staging import (
     clean_feed,
     clean_orders,
 )
-from salesmart.schemas import ACTIVITY, DEFAULT_STATUS, FEEDS, ORDERS, RESEARCH, TIME_COLUMN, VARCHAR_LENGTHS
+from salesmart.schemas import ACTIVITY, DEFAULT_STATUS, FEEDS, ORDERS, TIME_COLUMN, VARCHAR_LENGTHS
 from salesmart.sources.landing import INCREMENT, Landing
 
 

@@ -255,3 +255,18 @@ def test_ranks_count_strictly_smaller_values_with_ties(spark):
     got = {r.id: r.below for r in count_below(df, "v", "below", buckets=3).collect()}
     want = {i: (None if v is None else sum(1 for w in values if w is not None and w < v)) for i, v in enumerate(values)}
     assert got == want
+
+
+def test_quarantine_sets_bad_rows_aside_and_loads_the_rest(spark, scratch):
+    text = (
+        INCREMENT_ORDERS.strip()
+        + "\n6,u12,2023-02-20 00:00:00,5,Elm,104,Di,Fox,40,Cup,0,1.00,shipped"
+        + "\n7,u13,2023-02-20 00:00:00,5,Elm,104,Di,Fox,41," + "y" * 151 + ",0,1.00,shipped"
+    )
+    landing = golden(spark, increment_orders=text).build()
+    wh = Warehouse(spark, f"{scratch}/quarantine")
+    bootstrap(landing, wh, quarantine=True)
+    added = dict(load_day(landing, wh, REPORT_DATE, quarantine=True).collect())
+    assert added["stage.user_order_log"] == 5 and added["mart.f_daily_sales"] == 5
+    rejects = sorted((r.rule, r.batch) for r in wh.read("stage.order_rejects").collect())
+    assert rejects == [("item_name", REPORT_DATE), ("zero_quantity", REPORT_DATE), ("zero_quantity", REPORT_DATE)]
