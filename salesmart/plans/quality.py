@@ -123,20 +123,25 @@ def incomplete_deliveries(manifest: DataFrame) -> DataFrame:
 def file_arrival_lag(manifest: DataFrame) -> DataFrame:
     """Per increment file: whole minutes from the end of its report date to its
     landing, and whether a file of the same feed for an earlier report date
-    landed later.  The window runs over file metadata only."""
+    landed later.
+
+    The latest landing per (feed, report date) is aggregated first; the running
+    maximum over earlier dates is a window over those per-date rows, bounded by
+    the time span rather than the number of files.
+    """
     inc = manifest.where(F.col("kind") == INCREMENT)
     day_end = F.date_add("report_date", 1).cast("timestamp_ntz")
     lag_minutes = F.floor(F.timestamp_diff("SECOND", day_end, F.col("landed_at")) / 60).cast("bigint")
-    earlier = (
-        Window.partitionBy("feed")
-        .orderBy(F.unix_date("report_date"))
-        .rangeBetween(Window.unboundedPreceding, -1)
+    per_date = (
+        inc.where(F.col("report_date").isNotNull())
+        .groupBy("feed", "report_date")
+        .agg(F.max("landed_at").alias("_latest"))
     )
-    latest_earlier = F.max(F.when(F.col("report_date").isNotNull(), F.col("landed_at"))).over(earlier)
-    out_of_order = F.when(
-        F.col("report_date").isNotNull(), F.coalesce(latest_earlier > F.col("landed_at"), F.lit(False))
-    ).otherwise(F.lit(False))
-    return inc.select(
+    earlier = Window.partitionBy("feed").orderBy("report_date").rowsBetween(Window.unboundedPreceding, -1)
+    bounds = per_date.select("feed", "report_date", F.max("_latest").over(earlier).alias("_latest_earlier"))
+    joined = inc.join(bounds, ["feed", "report_date"], "left")
+    out_of_order = F.coalesce(F.col("_latest_earlier") > F.col("landed_at"), F.lit(False))
+    return joined.select(
         "file_name", "feed", "report_date", lag_minutes.alias("lag_minutes"), out_of_order.alias("out_of_order")
     )
 
