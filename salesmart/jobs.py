@@ -61,7 +61,7 @@ from salesmart.plans.staging import (
     cleaned_snapshot,
 )
 from salesmart.plans.quality import accepted_orders, staging_rejects
-from salesmart.schemas import FEEDS, ORDERS, RAW_COLUMNS
+from salesmart.schemas import FEEDS, ORDERS, RAW_COLUMNS, TIME_COLUMN
 from salesmart.session import scratch_folder
 from salesmart.sources.landing import INCREMENT, SNAPSHOT, Landing
 from salesmart.warehouse import BATCH, MART, SNAPSHOT_BATCH, STAGE, Warehouse
@@ -107,6 +107,13 @@ def counts_frame(spark: SparkSession, counts: dict[str, int], value: str) -> Dat
     return spark.createDataFrame(list(counts.items()), f"table_name string, {value} bigint")
 
 
+def by_time(feed: str, rows: DataFrame) -> DataFrame:
+    """Sort each write task's rows by their timestamp, so every Parquet row
+    group spans few days and a day's later reads skip most of the stage
+    through min/max statistics.  A sort within tasks, not a shuffle."""
+    return rows.sortWithinPartitions(TIME_COLUMN[feed])
+
+
 def quarantined(wh: Warehouse, feed: str, batch: str, rows: DataFrame, quarantine: bool) -> DataFrame:
     """With `quarantine`, move order rows the stage schema or the price rule
     would reject into `stage.order_rejects` for the batch and return the rest;
@@ -128,7 +135,7 @@ def bootstrap(landing: Landing, wh: Warehouse, quarantine: bool = False) -> Data
 
     def stage(feed: str) -> Callable[[], int]:
         rows = quarantined(wh, feed, SNAPSHOT_BATCH, snap.of(feed), quarantine)
-        return lambda: wh.replace(f"{STAGE}.{feed}", rows.withColumn(BATCH, F.lit(SNAPSHOT_BATCH)))
+        return lambda: wh.replace(f"{STAGE}.{feed}", by_time(feed, rows).withColumn(BATCH, F.lit(SNAPSHOT_BATCH)))
 
     concurrently({feed: stage(feed) for feed in FEEDS})
     staged = wh.staged()
@@ -156,7 +163,7 @@ def stage_batch(landing: Landing, wh: Warehouse, report_date: dt.date | str, qua
         def run() -> int:
             files = landing.increment_files(feed, day)
             rows = quarantined(wh, feed, day.isoformat(), clean_feed(landing, feed, files), quarantine)
-            return wh.replace_partition(f"{STAGE}.{feed}", day.isoformat(), rows)
+            return wh.replace_partition(f"{STAGE}.{feed}", day.isoformat(), by_time(feed, rows))
 
         return run
 

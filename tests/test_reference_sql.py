@@ -37,6 +37,7 @@ CASES = [
     ("basket_pairs", revenue.run_basket_pairs, revenue.BASKET_PAIRS_SQL, {}),
     ("refund_matching", revenue.run_refund_matching, revenue.REFUND_MATCHING_SQL, {}),
     ("research_vs_orders", revenue.run_research_vs_orders, revenue.RESEARCH_VS_ORDERS_SQL, {}),
+    ("item_price_jumps", revenue.run_item_price_jumps, revenue.ITEM_PRICE_JUMPS_SQL, {}),
     ("customer_lifetime_value", customers.run_customer_lifetime_value, customers.CUSTOMER_LIFETIME_VALUE_SQL, {}),
     ("rfm_scores", customers.run_rfm_scores, customers.RFM_SCORES_SQL, {"as_of": "2023-06-30"}),
     ("cohort_retention", customers.run_cohort_retention, customers.COHORT_RETENTION_SQL, {}),
