@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Distinct values are split into about this many value ranges.
-RANK_BUCKETS = 256
+# Distinct values are split into about this many value ranges; raise it when
+# the distinct values number in the billions, so that each range task stays small.
+RANK_BUCKETS = 64
 
 
 def count_below(df: DataFrame, col: str, out: str, buckets: int = RANK_BUCKETS) -> DataFrame:
