@@ -19,6 +19,7 @@ the day unchanged.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -66,6 +67,8 @@ from salesmart.session import scratch_folder
 from salesmart.sources.landing import INCREMENT, SNAPSHOT, Landing
 from salesmart.warehouse import BATCH, MART, SNAPSHOT_BATCH, STAGE, Warehouse
 
+log = logging.getLogger(__name__)
+
 STAGE_TABLES = [f"{STAGE}.{f}" for f in FEEDS]
 REJECTS = f"{STAGE}.order_rejects"
 DIMENSIONS = [f"{MART}.d_calendar", f"{MART}.d_customer", f"{MART}.d_item"]
@@ -221,15 +224,22 @@ def publish_facts(wh: Warehouse, day: dt.date | str) -> dict[str, int]:
     return written
 
 
-def load_day(landing: Landing, wh: Warehouse, report_date: dt.date | str, quarantine: bool = False) -> DataFrame:
+def load_day(
+    landing: Landing, wh: Warehouse, report_date: dt.date | str, quarantine: bool = False, checked: bool = False
+) -> DataFrame:
     """The daily increment for one report date; returns rows added per table.
 
     With `quarantine`, order rows the stage schema would reject are set aside
-    in `stage.order_rejects` instead of failing the load.
+    in `stage.order_rejects` instead of failing the load.  `checked` skips the
+    delivery check when the caller has already made it.
     """
     day = as_date(report_date)
-    require_delivery(landing, INCREMENT, day)
+    if not checked:
+        require_delivery(landing, INCREMENT, day)
     added = stage_batch(landing, wh, day, quarantine)
+    if log.isEnabledFor(logging.INFO):
+        for r in staged_per_file(landing, wh, day).collect():
+            log.info("staged %s rows of %s", r.rows_staged, r.file_name)
     added.update(extend_dimensions(wh, wh.staged(day.isoformat())))
     added.update(publish_facts(wh, day))
     return counts_frame(wh.spark, added, "rows_added")
@@ -240,16 +250,42 @@ def report_dates(start: dt.date | str, end: dt.date | str) -> list[dt.date]:
     return [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
 
 
+def delivery_problems(landing: Landing, start: dt.date | str, end: dt.date | str) -> dict[dt.date, Exception]:
+    """For each report date in the range that cannot be loaded, the error its
+    load would raise: a missing feed or an undeclared header column.  One
+    query over the manifest; the result has at most one row per date."""
+    lo, hi = as_date(start), as_date(end)
+    inc = landing.files(None, INCREMENT).where(F.col("report_date").between(day_literal(lo), day_literal(hi)))
+    pairs = inc.select("report_date", "feed", F.explode_outer("header").alias("c")).distinct().collect()
+    problems: dict[dt.date, Exception] = {}
+    for day in report_dates(lo, hi):
+        rows = [r for r in pairs if r.report_date == day]
+        missing = [f for f in FEEDS if f not in {r.feed for r in rows}]
+        if missing:
+            problems[day] = IncompleteDelivery(f"no increment {day} file for {', '.join(missing)}")
+            continue
+        for feed in FEEDS:
+            known = {n for n, _ in RAW_COLUMNS[feed]}
+            unknown = sorted({r.c for r in rows if r.feed == feed and r.c is not None} - known)
+            if unknown:
+                problems[day] = ValueError(f"{feed}: header columns not in the declared schema: {unknown}")
+    return problems
+
+
 def backfill(landing: Landing, wh: Warehouse, start: dt.date | str, end: dt.date | str) -> None:
     """Bootstrap, then load every report date from `start` to `end` in order.
 
-    Stops with `IncompleteDelivery` at the first date missing a feed file;
-    the warehouse then holds every earlier date, and rerunning the range
-    rebuilds the same state.
+    Stops at the first date that cannot be loaded (`IncompleteDelivery` for a
+    missing feed file); the warehouse then holds every earlier date, and
+    rerunning the range rebuilds the same state.  All dates are checked in
+    one query up front.
     """
+    problems = delivery_problems(landing, start, end)
     bootstrap(landing, wh)
     for day in report_dates(start, end):
-        load_day(landing, wh, day)
+        if day in problems:
+            raise problems[day]
+        load_day(landing, wh, day, checked=True)
 
 
 def daily_sales_by_date(wh: Warehouse) -> DataFrame:
@@ -261,6 +297,19 @@ def daily_sales_by_date(wh: Warehouse) -> DataFrame:
     )
 
 
+def staged_per_file(landing: Landing, wh: Warehouse, report_date: dt.date | str) -> DataFrame:
+    """Rows staged per increment file of one report date (0 for header-only files)."""
+    day = as_date(report_date)
+    parts = []
+    for feed in FEEDS:
+        staged = wh.read(f"{STAGE}.{feed}").where(F.col(BATCH) == day.isoformat())
+        per_file = staged.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_staged"))
+        files = landing.increment_files(feed, day).select("file_name", "feed")
+        parts.append(files.join(per_file, "file_name", "left"))
+    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return out.select("file_name", "feed", F.coalesce("rows_staged", F.lit(0)).cast("bigint").alias("rows_staged"))
+
+
 def stage_increment(landing: Landing, wh: Warehouse, report_date: dt.date | str) -> DataFrame:
     """Stage one report date's increment files; rows staged per file.
 
@@ -274,14 +323,7 @@ def stage_increment(landing: Landing, wh: Warehouse, report_date: dt.date | str)
         if unknown:
             raise ValueError(f"{feed}: header columns not in the declared schema: {unknown}")
     stage_batch(landing, wh, day)
-    parts = []
-    for feed in FEEDS:
-        staged = wh.read(f"{STAGE}.{feed}").where(F.col(BATCH) == day.isoformat())
-        per_file = staged.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_staged"))
-        files = landing.increment_files(feed, day).select("file_name", "feed")
-        parts.append(files.join(per_file, "file_name", "left"))
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.select("file_name", "feed", F.coalesce("rows_staged", F.lit(0)).cast("bigint").alias("rows_staged"))
+    return staged_per_file(landing, wh, day)
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

@@ -270,3 +270,19 @@ def test_quarantine_sets_bad_rows_aside_and_loads_the_rest(spark, scratch):
     assert added["stage.user_order_log"] == 5 and added["mart.f_daily_sales"] == 5
     rejects = sorted((r.rule, r.batch) for r in wh.read("stage.order_rejects").collect())
     assert rejects == [("item_name", REPORT_DATE), ("zero_quantity", REPORT_DATE), ("zero_quantity", REPORT_DATE)]
+
+
+def test_backfill_stops_at_the_first_incomplete_date(spark, scratch):
+    from salesmart.jobs import backfill, report_dates
+
+    builder = golden(spark)
+    # A second report date whose activity file never landed.
+    builder.add("user_order_log", "increment", INCREMENT_ORDERS.replace("2023-02-20", "2023-02-21"), "2023-02-21")
+    builder.add("customer_research", "increment", "date_id,category_id,geo_id,sales_qty,sales_amt", "2023-02-21")
+    landing = builder.build()
+    wh = Warehouse(spark, f"{scratch}/backfill-stop")
+    with pytest.raises(IncompleteDelivery, match="user_activity_log"):
+        backfill(landing, wh, "2023-02-20", "2023-02-22")
+    days = {r.fact_date.date() for r in wh.read("mart.d_calendar").collect()}
+    assert dt.date(2023, 2, 20) in days and dt.date(2023, 2, 21) not in days
+    assert report_dates("2023-02-20", "2023-02-22")[-1] == dt.date(2023, 2, 22)
