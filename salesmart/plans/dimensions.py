@@ -180,11 +180,14 @@ def run_build_items(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def run_new_calendar_days(spark: SparkSession, landing_dir: str, report_date: dt.date | str) -> DataFrame:
-    """Calendar rows a daily load for `report_date` adds after bootstrap."""
+    """Calendar rows a daily load for `report_date` adds after bootstrap.
+
+    Every snapshot day is already in the bootstrap calendar, so only the
+    increment's days are compared.
+    """
     landing = Landing.open(spark, landing_dir)
-    snap, calendar, _, _ = bootstrap_state(landing)
-    staged = snap.union(cleaned_increment(landing, report_date))
-    return new_calendar_days(staged, calendar)
+    _, calendar, _, _ = bootstrap_state(landing)
+    return new_calendar_days(cleaned_increment(landing, report_date), calendar)
 
 
 def run_new_calendar_days_literal(spark: SparkSession, landing_dir: str, report_date: dt.date | str) -> DataFrame:

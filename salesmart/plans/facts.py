@@ -99,8 +99,11 @@ def sales_for_day(orders: DataFrame, calendar: DataFrame, day: dt.date | str, li
 def day_after_load(landing: Landing, report_date: dt.date | str) -> tuple[Feeds, DataFrame]:
     """Staged feeds and calendar once bootstrap and `report_date`'s load ran."""
     snap, calendar, _, _ = bootstrap_state(landing)
-    staged = snap.union(cleaned_increment(landing, report_date))
-    return staged, calendar.unionByName(new_calendar_days(staged, calendar)).checkpoint(eager=True)
+    increment = cleaned_increment(landing, report_date)
+    # Every snapshot day is already in the calendar, so only the increment
+    # can bring new days.
+    extended = calendar.unionByName(new_calendar_days(increment, calendar)).checkpoint(eager=True)
+    return snap.union(increment), extended
 
 
 def run_build_activity(spark: SparkSession, landing_dir: str) -> DataFrame:
