@@ -224,16 +224,25 @@ def publish_facts(wh: Warehouse, day: dt.date | str) -> dict[str, int]:
     return written
 
 
+def yesterday() -> dt.date:
+    return dt.date.today() - dt.timedelta(days=1)
+
+
 def load_day(
-    landing: Landing, wh: Warehouse, report_date: dt.date | str, quarantine: bool = False, checked: bool = False
+    landing: Landing,
+    wh: Warehouse,
+    report_date: dt.date | str | None = None,
+    quarantine: bool = False,
+    checked: bool = False,
 ) -> DataFrame:
-    """The daily increment for one report date; returns rows added per table.
+    """The daily increment for one report date (yesterday by default); returns
+    rows added per table.
 
     With `quarantine`, order rows the stage schema would reject are set aside
     in `stage.order_rejects` instead of failing the load.  `checked` skips the
     delivery check when the caller has already made it.
     """
-    day = as_date(report_date)
+    day = as_date(report_date) if report_date is not None else yesterday()
     if not checked:
         require_delivery(landing, INCREMENT, day)
     added = stage_batch(landing, wh, day, quarantine)

@@ -27,13 +27,15 @@ def group_sum(df: DataFrame, keys: list[str], cols: dict[str, str]) -> DataFrame
     return df.groupBy(*keys).agg(*[F.sum(src).alias(out) for out, src in cols.items()])
 
 
-def avg_unit_price(amount: str = "payment_amount", quantity: str = "quantity") -> Column:
+def avg_unit_price(amount: str = "payment_amount", quantity: str = "quantity", integer_division: bool = False) -> Column:
     """Unweighted mean of per-row unit prices, rounded half away from zero to cents.
 
     A mean of ratios: 20.00 for 2 and 15.00 for 1 give 12.50, not 11.67.
-    Rows with a NULL amount or quantity are skipped.
+    Rows with a NULL amount or quantity are skipped.  `integer_division=True`
+    truncates each ratio to a whole number first, as dividing whole-number
+    amounts does.
     """
-    return F.avg(unit_price(amount, quantity)).cast(PRICE_TYPE)
+    return F.avg(unit_price(amount, quantity, integer_division)).cast(PRICE_TYPE)
 
 
 def latest_value(df: DataFrame, key: str, order_desc: list[Column], cols: list[str]) -> DataFrame:

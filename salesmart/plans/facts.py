@@ -44,9 +44,9 @@ def activity_fact(activity: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def _sales_measures() -> list:
+def _sales_measures(integer_division: bool = False) -> list:
     return [
-        avg_unit_price("payment_amount", "quantity").alias("price"),
+        avg_unit_price("payment_amount", "quantity", integer_division).alias("price"),
         F.sum("quantity").cast("bigint").alias("quantity"),
         F.sum("payment_amount").alias("_paid"),
     ]
@@ -57,9 +57,13 @@ def build_activity(activity: DataFrame, calendar: DataFrame) -> DataFrame:
     return activity_fact(activity, calendar)
 
 
-def build_daily_sales(orders: DataFrame, calendar: DataFrame) -> DataFrame:
+def build_daily_sales(orders: DataFrame, calendar: DataFrame, integer_division: bool = False) -> DataFrame:
     """Sales fact at bootstrap: per (date_id, item_id, customer_id), all shipped."""
-    grouped = _keyed(orders, calendar).groupBy("date_id", "item_id", "customer_id").agg(*_sales_measures())
+    grouped = (
+        _keyed(orders, calendar)
+        .groupBy("date_id", "item_id", "customer_id")
+        .agg(*_sales_measures(integer_division))
+    )
     return grouped.select(
         "date_id",
         F.col("item_id").cast("bigint"),
@@ -71,9 +75,13 @@ def build_daily_sales(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def sales_fact(orders: DataFrame, calendar: DataFrame) -> DataFrame:
+def sales_fact(orders: DataFrame, calendar: DataFrame, integer_division: bool = False) -> DataFrame:
     """Refund-aware sales per (date_id, item_id, customer_id, status)."""
-    grouped = _keyed(orders, calendar).groupBy("date_id", "item_id", "customer_id", "status").agg(*_sales_measures())
+    grouped = (
+        _keyed(orders, calendar)
+        .groupBy("date_id", "item_id", "customer_id", "status")
+        .agg(*_sales_measures(integer_division))
+    )
     return grouped.select(
         "date_id",
         F.col("item_id").cast("bigint"),
@@ -91,9 +99,11 @@ def activity_for_day(activity: DataFrame, calendar: DataFrame, day: dt.date | st
     return activity_fact(filter_report_day(activity, "date_time", day, literal), calendar)
 
 
-def sales_for_day(orders: DataFrame, calendar: DataFrame, day: dt.date | str, literal: bool = False) -> DataFrame:
+def sales_for_day(
+    orders: DataFrame, calendar: DataFrame, day: dt.date | str, literal: bool = False, integer_division: bool = False
+) -> DataFrame:
     """Sales fact rows of one day, grouped by item, customer and status."""
-    return sales_fact(filter_report_day(orders, "date_time", day, literal), calendar)
+    return sales_fact(filter_report_day(orders, "date_time", day, literal), calendar, integer_division)
 
 
 def day_after_load(landing: Landing, report_date: dt.date | str) -> tuple[Feeds, DataFrame]:

@@ -286,3 +286,12 @@ def test_backfill_stops_at_the_first_incomplete_date(spark, scratch):
     days = {r.fact_date.date() for r in wh.read("mart.d_calendar").collect()}
     assert dt.date(2023, 2, 20) in days and dt.date(2023, 2, 21) not in days
     assert report_dates("2023-02-20", "2023-02-22")[-1] == dt.date(2023, 2, 22)
+
+
+def test_integer_division_truncates_each_ratio(spark):
+    text = HEADER + "\n1,u1,2023-02-18 00:00:00,1,A,1,F,L,10,T,3,10.00"
+    landing = golden(spark, snapshot_orders=text).build()
+    snap = cleaned_snapshot(landing)
+    calendar = dimensions.build_calendar(snap)
+    assert [r.price for r in facts.build_daily_sales(snap.orders, calendar).collect()] == [D("3.33")]
+    assert [r.price for r in facts.build_daily_sales(snap.orders, calendar, integer_division=True).collect()] == [D("3.00")]
