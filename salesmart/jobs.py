@@ -8,12 +8,13 @@ load_day    stages one report date's cleaned increment files (replacing any
             failure, leaves the tables as one successful run does.
 backfill    bootstrap, then one daily load per report date in order, stopping
             at the first date whose delivery is incomplete.
-publish_day recomputes both facts of one day from everything staged, so late
-            rows and failed or repeated loads leave a correct day.
+publish_facts recomputes both facts of one day from everything staged, so
+            late rows and failed or repeated loads leave a correct day.
 
 Every job checks its inputs before touching the mart.  Facts are computed
 and checkpointed first, then written, so a failing fact leaves both facts of
-the day unchanged.
+the day unchanged.  With `quarantine`, order rows the stage schema would
+reject go to `stage.order_rejects` instead of failing the load.
 """
 
 from __future__ import annotations
