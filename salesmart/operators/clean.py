@@ -62,6 +62,11 @@ def drop_repeated_keys(rows: DataFrame, key: str = "uniq_id", file_col: str = "f
         F.col(file_col).alias("_dup_file"), F.col(key).alias("_dup_key")
     )
     cond = (F.col(file_col) == F.col("_dup_file")) & F.col(key).eqNullSafe(F.col("_dup_key"))
+    if applies is not None:
+        # Referencing the flag (which comes with the file selection) keeps the
+        # optimizer from pushing this anti-join below that selection, so only
+        # the selected files' rows are shuffled.
+        cond = cond & applies
     return rows.join(dup, cond, "left_anti")
 
 

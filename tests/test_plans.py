@@ -38,3 +38,14 @@ def test_reports_read_only_the_columns_they_use(spark):
     text = plan(revenue.daily_net_revenue(orders))
     scans = [line for line in text.splitlines() if "ReadSchema" in line and "uniq_id" in line]
     assert scans and all("city_name" not in s and "item_name" not in s for s in scans)
+
+
+def test_only_the_selected_files_rows_reach_the_dedup_shuffle(spark):
+    from salesmart.plans.staging import cleaned_increment
+
+    orders = cleaned_increment(Landing.open(spark, data_dir("sf0.001")), "2023-04-15").orders
+    lines = plan(orders).splitlines()
+    anti = next(i for i, line in enumerate(lines) if "LeftAnti" in line)
+    exchange = next(i for i in range(anti + 1, len(lines)) if "Exchange" in lines[i])
+    under = next(line for line in lines[exchange + 1 :] if "Join" in line or "FileScan" in line)
+    assert "BroadcastHashJoin" in under and "Inner" in under
