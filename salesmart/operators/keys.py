@@ -43,10 +43,14 @@ def unseen_keys(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     dimension are ignored.
 
     The dimension's keys are deduplicated first; that aggregate already
-    hash-partitions them by key, so the anti-join adds no shuffle on that side.
+    hash-partitions them by key, so the join adds no shuffle on that side.
+    Written as an outer join and a NULL test rather than an anti-join: the
+    optimizer would push an anti-join on a grouping key below an aggregate
+    in `df`, undoing a pre-aggregation that collapses hot keys.
     """
-    dim_keys = dim.select(key).where(F.col(key).isNotNull()).distinct()
-    return df.where(F.col(key).isNotNull()).join(dim_keys, key, "left_anti")
+    dim_keys = dim.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_known", F.lit(True))
+    joined = df.where(F.col(key).isNotNull()).join(dim_keys, key, "left")
+    return joined.where(F.col("_known").isNull()).drop("_known")
 
 
 def unseen_keys_not_in(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:

@@ -49,3 +49,10 @@ def test_only_the_selected_files_rows_reach_the_dedup_shuffle(spark):
     exchange = next(i for i in range(anti + 1, len(lines)) if "Exchange" in lines[i])
     under = next(line for line in lines[exchange + 1 :] if "Join" in line or "FileScan" in line)
     assert "BroadcastHashJoin" in under and "Inner" in under
+
+
+def test_new_customers_are_aggregated_before_the_dimension_join(spark):
+    text = plan(dimensions.run_new_customers(spark, data_dir("sf0.001"), "2023-04-15"))
+    lines = text.splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join" in line and "customer_id" in line)
+    assert "HashAggregate" in lines[join + 1] and "max(city_id" in lines[join + 1]
