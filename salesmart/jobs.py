@@ -22,7 +22,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +63,7 @@ from salesmart.plans.staging import (
 )
 from salesmart.plans.quality import accepted_orders, staging_rejects
 from salesmart.schemas import FEEDS, ORDERS, RAW_COLUMNS, TIME_COLUMN
-from salesmart.session import scratch_folder
+from salesmart.session import concurrently, scratch_folder
 from salesmart.sources.landing import INCREMENT, SNAPSHOT, Landing
 from salesmart.warehouse import BATCH, MART, SNAPSHOT_BATCH, STAGE, Warehouse
 
@@ -76,14 +75,6 @@ DIMENSIONS = [f"{MART}.d_calendar", f"{MART}.d_customer", f"{MART}.d_item"]
 FACTS = [f"{MART}.f_activity", f"{MART}.f_daily_sales"]
 
 
-def concurrently(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
-    """Run independent Spark actions from threads, so their jobs share the
-    cluster instead of queueing; re-raises the first failure."""
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
-        return {name: f.result() for name, f in futures.items()}
-
-
 class IncompleteDelivery(RuntimeError):
     """A feed delivered no file for the batch a job was asked to load."""
 
