@@ -13,12 +13,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (`spark.checkpoint.dir`).
 
     Jobs cut long lineages with `DataFrame.checkpoint()` and keep scratch
-    tables there, so it must be storage every executor can reach.
+    tables there, so it must be storage every executor can reach.  Where none is
+    named, a folder under the session's warehouse location is set.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if root is None:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running warehouse jobs")
-    return root.rstrip("/")
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return context.getCheckpointDir().rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
