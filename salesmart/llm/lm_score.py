@@ -4,8 +4,9 @@ The model gives the probability of a text as a sequence of lower-cased words and
 an end.  A word has its discounted count, and the share that the discounts free
 goes to words by their spelling: an n-gram trie over bytes, learned from the
 distinct words, tells how likely a new word is, so names and compounds never seen
-before get a sensible probability too.  Beside it stands a baseline from exact
-word counts with add-one smoothing.
+before get a sensible probability too.  Most of that share is spread evenly, as if
+there were as many unknown words as known ones.  Beside the score stands a baseline
+from exact word counts with add-one smoothing.
 
 The vocabulary of all documents is counted, spelled and scored once, as a Spark
 table.  Words frequent enough that only a bounded number can exist are broadcast;
@@ -37,6 +38,7 @@ ORDER = 6  # bytes in the longest n-grams
 NGRAM_SHARE = 2e-7  # of all bytes, that an n-gram needs to be kept
 FREQUENT = 1e-6  # share of all tokens from which a word is broadcast: a million words at most
 DISCOUNT = 0.75  # taken from each word's count for the spelling model
+EVEN = 0.9  # part of the freed share that is spread evenly
 LONGEST = 64  # bytes in a broadcast word
 END = "\n"  # stands for the end of a text; no word holds a line break
 SLICE = 16 << 20
@@ -113,9 +115,9 @@ def score_vocabulary(vocabulary: DataFrame, trie: str, total: int, distinct: int
             data, begin = spelled(batch.column("word"))
             logs = open_trie(trie).log_probabilities(data, np.repeat(begin, np.diff(np.append(begin, len(data)))))
             logs[begin] = 0  # the space before a word is given
-            spelled_log = np.log10(freed) + (np.add.reduceat(logs, begin) if len(begin) else logs)
+            new = (1 - EVEN) * 10 ** (np.add.reduceat(logs, begin) if len(begin) else logs) + EVEN / (distinct + 1)
             own = np.maximum(batch.column("n").to_numpy() - DISCOUNT, 0) / max(total, 1)
-            yield batch.append_column("log_p", pa.array(np.where(own > 0, np.log10(own + 10**spelled_log), spelled_log)))
+            yield batch.append_column("log_p", pa.array(np.log10(own + freed * new)))
 
     return vocabulary.mapInArrow(run, "word string, n long, log_p double")
 
