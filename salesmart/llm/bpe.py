@@ -20,6 +20,7 @@ from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from salesmart.llm.batches import id_and_text, map_texts
 # How a byte-level vocabulary cuts text into pieces.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SPACE = re.compile(r" (?<=\S )")
-REMEMBERED = 300_000  # words whose ids a task keeps
+REMEMBERED = 500_000  # strings of a kind whose ids a task keeps
 LONG = 64  # characters from which a word is not worth keeping
 
 
@@ -41,30 +42,40 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
 
 
-class Merges(dict):
-    """Ids of the words seen so far; computes those of a new one."""
+class Remembered(dict):
+    """Ids, as bytes, of the strings seen so far; computes those of a new one."""
 
-    def __init__(self, encode: Callable[[str], list[int]], lead: str = ""):
+    def __init__(self, encode: Callable[[str], bytes], lead: str = ""):
         self.encode, self.lead = encode, lead
 
-    def __missing__(self, word: str) -> list[int]:
-        ids = self.encode(self.lead + word)
-        if len(word) < LONG:
+    def __missing__(self, string: str) -> bytes:
+        ids = self.encode(self.lead + string)
+        if len(string) < LONG:
             if len(self) >= REMEMBERED:
                 self.clear()
-            self[word] = ids
+            self[string] = ids
         return ids
 
 
 class WordwiseEncoder:
-    """Encodes texts word by word with a function for one word and its space."""
-
-    def __init__(self, encode: Callable[[str], list[int]]):
-        self.first, self.rest = Merges(encode), Merges(encode, " ")
-
-    def __call__(self, text: str) -> list[int]:
+    """Encodes texts word by word with a function for the pieces of a word."""
+
+    def __init__(self, encode_piece: Callable[[str], list[int]], special: dict[str, int]):
+        self.special = {s: np.int32(i).tobytes() for s, i in special.items()}
+        self.cut = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
+        self.pieces = Remembered(lambda piece: np.array(encode_piece(piece), np.int32).tobytes())
+        self.first, self.rest = Remembered(self.encode_word), Remembered(self.encode_word, " ")
+
+    def encode_word(self, word: str) -> bytes:
+        """Ids of text that no text around it can change."""
+        if self.cut and self.cut.search(word):
+            parts = self.cut.split(word)
+            return b"".join(self.special[p] if p in self.special else self.encode_word(p) for p in parts)
+        return b"".join(map(self.pieces.__getitem__, PIECE.findall(word)))
+
+    def __call__(self, text: str) -> np.ndarray:
         words = SPACE.split(text)
-        return [*self.first[words[0]], *chain.from_iterable(map(self.rest.__getitem__, words[1:]))]
+        return np.frombuffer(self.first[words[0]] + b"".join(map(self.rest.__getitem__, words[1:])), np.int32)
 
 
 class BytePairEncoder:
@@ -76,26 +87,14 @@ class BytePairEncoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.strings = {i: bytes(letters[c] for c in token) for token, i in ids.items() if i not in self.special.values()}
         self.strings |= {i: s.encode() for s, i in self.special.items()}
-        self.of_byte = {bytes([b]): ids[c] for c, b in letters.items()}
+        self.of_byte = [ids[c] for c, _ in sorted(letters.items(), key=lambda pair: pair[1])]
         pairs = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
         self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
-        self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.encode = WordwiseEncoder(self.encode_word)
-
-    def encode_word(self, word: str) -> list[int]:
-        """Ids of text that no longer text around it can change."""
-        ids: list[int] = []
-        for part in self.cut.split(word) if self.cut else [word]:
-            if part in self.special:
-                ids.append(self.special[part])
-            else:
-                for piece in PIECE.findall(part):
-                    ids += self.merge(piece.encode())
-        return ids
+        self.encode = WordwiseEncoder(self.merge, self.special)
 
-    def merge(self, piece: bytes) -> list[int]:
-        merges, n = self.merges, len(piece)
-        symbol = [self.of_byte[piece[k : k + 1]] for k in range(n)]
+    def merge(self, piece: str) -> list[int]:
+        merges, symbol = self.merges, [self.of_byte[b] for b in piece.encode()]
+        n = len(symbol)
         before, after = list(range(-1, n - 1)), [*range(1, n), -1]
         # Entries: rank, place, merged id, and the pair as it was when queued.
         queue = [(found[0], k, found[1], *pair) for k, pair in enumerate(zip(symbol, symbol[1:])) if (found := merges.get(pair))]
@@ -170,7 +169,7 @@ def round_trips(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", t
         def work(batch):
             n, coded, decoded = [], [], []
             for text in batch.column("text"):
-                ids = bpe.encode(text.as_py() or "")
+                ids = bpe.encode(text.as_py() or "").tolist()
                 n.append(len(ids))
                 coded.append(sha(",".join(map(decimal.__getitem__, ids))))
                 decoded.append(sha(bpe.decode(ids)))

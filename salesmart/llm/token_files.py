@@ -2,8 +2,8 @@
 
 Documents are sorted by id across files.  Each file is an Arrow stream whose
 batches hold fixed-size lists: `ids`, the tokens of consecutive documents cut
-into sequences of equal length, and `mask`, 1 where a token is real and 0 in the
-padding at the end of a file.  A sequence is found by its number alone, and a
+into sequences of equal length, and `mask`, true where a token is real and false
+in the padding at the end of a file.  Ids take 16 bits where the vocabulary allows.  A sequence is found by its number alone, and a
 memory-mapped file gives it without a copy.  An index lists every document's
 file, place and length.
 
@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from salesmart.llm.batches import id_and_text, slices
-from salesmart.llm.bpe import WordwiseEncoder, read_vocabulary
+from salesmart.llm.bpe import WordwiseEncoder, byte_letters, read_vocabulary
 from salesmart.session import scratch_folder
 
 SEQUENCE = 2048  # tokens in a sequence
@@ -39,9 +40,13 @@ END_ID = 0  # ends each document
 @lru_cache(maxsize=2)
 def encoder(vocabulary: str) -> WordwiseEncoder:
     tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return WordwiseEncoder(lambda word: tokenizer.encode(word, add_special_tokens=False).ids)
+    letters = str.maketrans({chr(byte): letter for letter, byte in byte_letters().items()})
+    special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+    return WordwiseEncoder(lambda piece: [t.id for t in tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(letters))], special)
+
+
+def id_type(vocabulary: str) -> pa.DataType:
+    return pa.uint16() if Tokenizer.from_str(vocabulary).get_vocab_size() <= 1 << 16 else pa.uint32()
 
 
 def open_store(path: str) -> tuple[pafs.FileSystem, str]:
@@ -51,11 +56,11 @@ def open_store(path: str) -> tuple[pafs.FileSystem, str]:
 class SequenceWriter:
     """Appends tokens to one Arrow stream file in fixed-size batches."""
 
-    def __init__(self, path: str, sequence: int):
+    def __init__(self, path: str, sequence: int, kind: pa.DataType):
         store, at = open_store(path)
         store.create_dir(at.rpartition("/")[0], recursive=True)
-        self.sequence, self.rest, self.count = sequence, np.zeros(0, np.uint32), 0
-        fields = [("ids", pa.list_(pa.uint32(), sequence)), ("mask", pa.list_(pa.uint8(), sequence))]
+        self.sequence, self.rest, self.count = sequence, np.zeros(0, kind.to_pandas_dtype()), 0
+        fields = [("ids", pa.list_(kind, sequence)), ("mask", pa.list_(pa.bool_(), sequence))]
         self.schema = pa.schema(fields, metadata={"sequence": str(sequence)})
         self.sink = store.open_output_stream(at)
         self.stream = pa.ipc.new_stream(self.sink, self.schema)
@@ -66,16 +71,16 @@ class SequenceWriter:
 
     def append(self, ids: np.ndarray) -> None:
         self.count += len(ids)
-        ids, step = np.concatenate([self.rest, ids]), self.sequence * BATCH
+        ids, step = np.concatenate([self.rest, ids.astype(self.rest.dtype)]), self.sequence * BATCH
         whole = len(ids) // step * step
         for at in range(0, whole, step):
-            self.put(ids[at : at + step], np.ones(step, np.uint8))
+            self.put(ids[at : at + step], np.ones(step, bool))
         self.rest = ids[whole:]
 
     def close(self) -> None:
         if len(self.rest):
             padding = -len(self.rest) % self.sequence
-            self.put(np.pad(self.rest, (0, padding)), np.pad(np.ones(len(self.rest), np.uint8), (0, padding)))
+            self.put(np.pad(self.rest, (0, padding)), np.pad(np.ones(len(self.rest), bool), (0, padding)))
         self.stream.close()
         self.sink.close()
 
@@ -85,6 +90,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_path: str, id_col:
     ended by id 0, and return the index: doc_id, file, part (the files' order),
     offset (ids before it in the file) and n_tokens."""
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
+    kind = id_type(vocabulary.value)
     schema = f"doc_id {dict(docs.dtypes)[id_col]}, file string, part int, offset long, n_tokens long"
 
     def write(batches):
@@ -92,8 +98,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_path: str, id_col:
         file = f"{path}/tokens-{context.partitionId():05d}-{context.taskAttemptId()}-{uuid.uuid4().hex[:8]}.arrows"
         for batch in batches:
             for part in slices(batch, "text"):
-                writer = writer or SequenceWriter(file, sequence)
-                ids = [np.array([*encode(t or ""), END_ID], np.uint32) for t in part.column("text").to_pylist()]
+                writer = writer or SequenceWriter(file, sequence, kind)
+                ids = [np.append(encode(t or ""), END_ID) for t in part.column("text").to_pylist()]
                 lengths = np.array([len(i) for i in ids], np.int64)
                 offsets = writer.count + np.cumsum(lengths) - lengths
                 writer.append(np.concatenate(ids))
@@ -114,8 +120,7 @@ def read_ids(path: str) -> np.ndarray:
     store, at = open_store(path)
     source = pa.memory_map(at) if isinstance(store, pafs.LocalFileSystem) else store.open_input_file(at)
     with source, pa.ipc.open_stream(source) as stream:
-        batches = [(b.column("ids").flatten().to_numpy(), b.column("mask").flatten().to_numpy()) for b in stream]
-        return np.concatenate([ids[mask == 1] for ids, mask in batches])
+        return np.concatenate([b.column("ids").flatten().to_numpy()[: pc.sum(b.column("mask").flatten()).as_py()] for b in stream])
 
 
 def read_documents(index: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def test_ids_equal_the_library_on_random_texts(library):
     encoder, rng = bpe.BytePairEncoder(bpe.read_vocabulary(VOCABULARY)), random.Random(1)
     for _ in range(3000):
         text = "".join(rng.choice(PARTS) for _ in range(rng.randint(0, 12)))
-        ids = encoder.encode(text)
+        ids = encoder.encode(text).tolist()
         assert ids == library.encode(text, add_special_tokens=False).ids, repr(text)
         assert encoder.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
