@@ -30,6 +30,9 @@ from salesmart.llm.batches import id_and_text, map_texts
 # How a byte-level vocabulary cuts text into pieces.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SPACE = re.compile(r" (?<=\S )")
+# White space before a space; a text without it can be cut at every space.
+BLANKS = [c + " " for c in map(chr, range(0x3001)) if c.isspace()]
+PUNCTUATION = ".,;:!?)*#$%&|"
 REMEMBERED = 500_000  # strings of a kind whose ids a task keeps
 LONG = 64  # characters from which a word is not worth keeping
 
@@ -71,10 +74,14 @@ class WordwiseEncoder:
         if self.cut and self.cut.search(word):
             parts = self.cut.split(word)
             return b"".join(self.special[p] if p in self.special else self.encode_word(p) for p in parts)
+        # Most words are letters with punctuation after them, which needs no pattern.
+        core = word.rstrip(PUNCTUATION)
+        if core.removeprefix(" ").isalpha():
+            return self.pieces[core] + (self.pieces[word[len(core) :]] if len(core) < len(word) else b"")
         return b"".join(map(self.pieces.__getitem__, PIECE.findall(word)))
 
     def __call__(self, text: str) -> np.ndarray:
-        words = SPACE.split(text)
+        words = SPACE.split(text) if any(b in text for b in BLANKS) else text.split(" ")
         return np.frombuffer(self.first[words[0]] + b"".join(map(self.rest.__getitem__, words[1:])), np.int32)
 
 
