@@ -131,11 +131,18 @@ def calibrate(ratios: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(beta[0] / scale), float(beta[1])
 
 
-def fit_toxicity(labelled: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel:
-    """Learn from (text, toxic) rows, toxic being 0 or 1; others are left out.
-    Every fifth sampled document serves to calibrate the scores."""
-    rows = labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
-    sample = bounded_sample(rows, "toxic", per_class, "text").withColumn("tuning", F.pmod(F.hash("text"), F.lit(5)) == 0).checkpoint()
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel:
+    """Learn from the texts of (doc_id, text) rows and their (doc_id, toxic)
+    labels, toxic being 0 or 1; others are left out.  The labels are sampled
+    before the join, so texts are never shuffled.  Every fifth sampled document
+    serves to calibrate the scores."""
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    sample = (
+        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        .join(F.broadcast(bounded_sample(labels, "toxic", per_class, "doc_id")), "doc_id")
+        .select("text", "toxic", (F.pmod(F.hash("text"), F.lit(5)) == 0).alias("tuning"))
+        .checkpoint()
+    )
 
     def count(batches):
         for batch in batches:
@@ -153,13 +160,13 @@ def fit_toxicity(labelled: DataFrame, per_class: int = PER_CLASS) -> ToxicityMod
     counts = counts.sort_by("gram")
     gram, toxic, ordinary = (counts.column(c).to_numpy() for c in ("gram", "toxic", "ordinary"))
     model = ToxicityModel.fit(gram.astype(np.uint64), toxic, ordinary)
-    shared = labelled.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches):
         for batch in batches:
             yield pa.RecordBatch.from_pydict({"ratio": shared.value.ratios(batch.column("text")), "toxic": batch.column("toxic")})
 
-    tuning = sample.where("tuning").mapInArrow(measure, "ratio double, toxic int").toPandas()
+    tuning = sample.where("tuning").mapInArrow(measure, "ratio double, toxic int").distinct().toPandas()
     model.slope, model.offset = calibrate(tuning.ratio.to_numpy(), tuning.toxic.to_numpy())
     return model
 
@@ -178,7 +185,6 @@ def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of every document.  A third of the documents, chosen
     by id, is held out from learning to measure accuracy."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").dropna()
     held_out = fold_of("doc_id", 3) == 1
-    model = fit_toxicity(docs.select("doc_id", "text").where(~held_out).join(labels, "doc_id"))
+    model = fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet").where(~held_out))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -41,7 +41,7 @@ def test_toxic_held_out_texts(spark, docs, no_docs):
     rng = random.Random(2)
     rows = [(k, text(rng, "aa", insults=3 if k % 4 == 0 else 0), int(k % 4 == 0)) for k in range(600)]
     df = spark.createDataFrame([*rows, (1000, None, 0), (1001, "", 0), (1002, "x", None)], "doc_id long, text string, toxic int")
-    model = toxicity.fit_toxicity(df.where("doc_id < 400 or doc_id >= 1000"))
+    model = toxicity.fit_toxicity(df, df.where("doc_id < 400 or doc_id >= 1000"))
     found = {r.doc_id: r.score for r in toxicity.score_toxicity(df, model).collect()}
     right = [(found[k] >= toxicity.THRESHOLD) == bool(toxic) for k, _, toxic in rows if k >= 400]
     assert sum(right) >= 0.95 * len(right)
@@ -51,7 +51,7 @@ def test_toxic_held_out_texts(spark, docs, no_docs):
 
 
 def test_no_labels_give_no_verdict(spark, docs):
-    model = toxicity.fit_toxicity(spark.createDataFrame([], "text string, toxic int"))
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert {r.score for r in toxicity.score_toxicity(docs, model).collect()} == {0.5}
 
 
