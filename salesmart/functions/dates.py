@@ -51,6 +51,13 @@ def day_start(day: Column | str) -> Column:
     return _col(day).cast("timestamp_ntz")
 
 
+def hour_start(ts: Column | str) -> Column:
+    """The full hour of a zoneless timestamp; `date_trunc` would go through the
+    session's time zone and move hours that its summer time skips."""
+    hours = F.make_dt_interval(F.lit(0), F.hour(_col(ts)))
+    return day_start(F.to_date(_col(ts))) + hours
+
+
 def date_parts(day: Column | str) -> tuple[Column, Column, Column]:
     """Day of month, month and year of a date, as integers."""
     d = _col(day)

@@ -33,6 +33,7 @@ class Landing:
     orders: DataFrame
     activity: DataFrame
     research: DataFrame
+    folder: str | None = None
     _sizes: dict = field(default_factory=dict, compare=False, repr=False)
 
     def manifest_rows(self) -> int:
@@ -52,7 +53,12 @@ class Landing:
         def read(name: str) -> DataFrame:
             return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
-        return cls(read(MANIFEST), read(ORDERS), read(ACTIVITY), read(RESEARCH))
+        return cls(read(MANIFEST), read(ORDERS), read(ACTIVITY), read(RESEARCH), folder)
+
+    def current(self) -> "Landing":
+        """The landing with the files listed by now; a long-running stream sees
+        files that landed after it was started."""
+        return Landing.open(self.manifest.sparkSession, self.folder) if self.folder else self
 
     def rows(self, feed: str) -> DataFrame:
         """All landed rows of one feed."""
