@@ -4,12 +4,15 @@ bootstrap   resets the warehouse, stages the cleaned snapshot of the three
             feeds and builds the five mart tables from it.
 load_day    stages one report date's cleaned increment files (replacing any
             earlier load of them), extends the dimensions, then replaces that
-            day's rows in both facts.  A rerun, or a run resumed after a
-            failure, leaves the tables as one successful run does.
+            day's rows in both facts from the snapshot and the report dates up
+            to it.  A rerun, even after later days were loaded, or a run resumed
+            after a failure leaves the tables as one successful run does.  Each
+            finished load adds a row to `audit.daily_loads`.
 backfill    bootstrap, then one daily load per report date in order, stopping
             at the first date whose delivery is incomplete.
 publish_facts recomputes both facts of one day from everything staged, so
             late rows and failed or repeated loads leave a correct day.
+restate_late_days republishes every day whose facts late rows made out of date.
 
 Every job checks its inputs before touching the mart.  Facts are computed
 and checkpointed first, then written, so a failing fact leaves both facts of
@@ -62,7 +65,7 @@ from salesmart.plans.staging import (
     cleaned_snapshot,
 )
 from salesmart.plans.quality import accepted_orders, staging_rejects
-from salesmart.schemas import FEEDS, ORDERS, RAW_COLUMNS, TIME_COLUMN
+from salesmart.schemas import FEEDS, ORDERS, RAW_COLUMNS, ROW_ID_COLUMNS
 from salesmart.session import concurrently, scratch_folder
 from salesmart.sources.landing import INCREMENT, SNAPSHOT, Landing
 from salesmart.warehouse import BATCH, MART, SNAPSHOT_BATCH, STAGE, Warehouse
@@ -73,12 +76,21 @@ STAGE_TABLES = [f"{STAGE}.{f}" for f in FEEDS]
 REJECTS = f"{STAGE}.order_rejects"
 DIMENSIONS = [f"{MART}.d_calendar", f"{MART}.d_customer", f"{MART}.d_item"]
 FACTS = [f"{MART}.f_activity", f"{MART}.f_daily_sales"]
+SALES_KEY = ["date_id", "item_id", "customer_id", "status"]
+CLICKS_KEY = ["date_id", "action_id"]
 
 
 class IncompleteDelivery(RuntimeError):
     """A feed delivered no file for the batch a job was asked to load."""
 
 
+def require_declared(feed: str, header: set[str]) -> None:
+    """Fail on header columns that the feed does not declare; any feed may carry row ids."""
+    unknown = sorted(header - {n for n, _ in RAW_COLUMNS[feed]} - set(ROW_ID_COLUMNS))
+    if unknown:
+        raise ValueError(f"{feed}: header columns not in the declared schema: {unknown}")
+
+
 def require_delivery(landing: Landing, kind: str, report_date: dt.date | None = None) -> None:
     """Check a batch before loading it: every feed delivered at least one file,
     and no file's header has a column its feed does not declare.
@@ -92,23 +104,13 @@ def require_delivery(landing: Landing, kind: str, report_date: dt.date | None =
         what = kind if report_date is None else f"{kind} {report_date}"
         raise IncompleteDelivery(f"no {what} file for {', '.join(missing)}")
     for feed in FEEDS:
-        known = {n for n, _ in RAW_COLUMNS[feed]}
-        unknown = sorted({r.c for r in pairs if r.feed == feed and r.c is not None} - known)
-        if unknown:
-            raise ValueError(f"{feed}: header columns not in the declared schema: {unknown}")
+        require_declared(feed, {r.c for r in pairs if r.feed == feed and r.c is not None})
 
 
 def counts_frame(spark: SparkSession, counts: dict[str, int], value: str) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), f"table_name string, {value} bigint")
 
 
-def by_time(feed: str, rows: DataFrame) -> DataFrame:
-    """Sort each write task's rows by their timestamp, so every Parquet row
-    group spans few days and a day's later reads skip most of the stage
-    through min/max statistics.  A sort within tasks, not a shuffle."""
-    return rows.sortWithinPartitions(TIME_COLUMN[feed])
-
-
 def quarantined(wh: Warehouse, feed: str, batch: str, rows: DataFrame, quarantine: bool) -> DataFrame:
     """With `quarantine`, move order rows the stage schema or the price rule
     would reject into `stage.order_rejects` for the batch and return the rest;
@@ -130,7 +132,7 @@ def bootstrap(landing: Landing, wh: Warehouse, quarantine: bool = False) -> Data
 
     def stage(feed: str) -> Callable[[], int]:
         rows = quarantined(wh, feed, SNAPSHOT_BATCH, snap.of(feed), quarantine)
-        return lambda: wh.replace(f"{STAGE}.{feed}", by_time(feed, rows).withColumn(BATCH, F.lit(SNAPSHOT_BATCH)))
+        return lambda: wh.replace(f"{STAGE}.{feed}", rows.withColumn(BATCH, F.lit(SNAPSHOT_BATCH)))
 
     concurrently({feed: stage(feed) for feed in FEEDS})
     staged = wh.staged()
@@ -158,7 +160,7 @@ def stage_batch(landing: Landing, wh: Warehouse, report_date: dt.date | str, qua
         def run() -> int:
             files = landing.increment_files(feed, day)
             rows = quarantined(wh, feed, day.isoformat(), clean_feed(landing, feed, files), quarantine)
-            return wh.replace_partition(f"{STAGE}.{feed}", day.isoformat(), by_time(feed, rows))
+            return wh.replace_partition(f"{STAGE}.{feed}", day.isoformat(), rows)
 
         return run
 
@@ -180,23 +182,43 @@ def extend_dimensions(wh: Warehouse, batch: Feeds) -> dict[str, int]:
     )
 
 
-def publish_facts(wh: Warehouse, day: dt.date | str) -> dict[str, int]:
+def require_sound_facts(fact: DataFrame, key: list[str], date_ids: list[int]) -> None:
+    """Check a recomputed fact before it replaces the stored one: every row belongs
+    to the day, and no key repeats."""
+    outside = fact.where(F.col("date_id").isNull() | ~F.col("date_id").isin(date_ids)).select(*key)
+    repeated = fact.groupBy(*key).count().where("count > 1").select(*key)
+    bad = outside.unionByName(repeated).limit(5).collect()
+    if bad:
+        raise ValueError(f"fact rows outside their day or with a repeated key: {bad}")
+
+
+def publish_facts(wh: Warehouse, day: dt.date | str, loaded_by: dt.date | None = None) -> dict[str, int]:
     """Recompute both facts of `day` over all staged rows and replace its partitions.
 
-    Both facts are computed and checkpointed before either is written, so a
-    failure (a zero quantity, say) changes neither.  A day the calendar lacks
-    has nothing to write.
+    `loaded_by` leaves out batches of later report dates.  Both facts are
+    computed, checkpointed and checked before either is written, so a failure
+    (a zero quantity, say) changes neither.  A day the calendar lacks has nothing
+    to write.
     """
     d = as_date(day)
     calendar = wh.read(f"{MART}.d_calendar")
     keys = [r.date_id for r in calendar.where(F.to_date("fact_date") == day_literal(d)).select("date_id").collect()]
     if not keys:
         return {t: 0 for t in FACTS}
-    staged = wh.staged()
+    staged = wh.staged(loaded_by=loaded_by, days=[d])
+
+    def checked_fact(fact: DataFrame, key: list[str]) -> Callable[[], DataFrame]:
+        def run() -> DataFrame:
+            rows = fact.checkpoint(eager=True)
+            require_sound_facts(rows, key, keys)
+            return rows
+
+        return run
+
     checked = concurrently(
         {
-            "sales": lambda: sales_for_day(staged.orders, calendar, d).checkpoint(eager=True),
-            "clicks": lambda: activity_for_day(staged.activity, calendar, d).checkpoint(eager=True),
+            "sales": checked_fact(sales_for_day(staged.orders, calendar, d), SALES_KEY),
+            "clicks": checked_fact(activity_for_day(staged.activity, calendar, d), CLICKS_KEY),
         }
     )
     written = {t: 0 for t in FACTS}
@@ -238,11 +260,28 @@ def load_day(
     if not checked:
         require_delivery(landing, INCREMENT, day)
     added = stage_batch(landing, wh, day, quarantine)
-    if log.isEnabledFor(logging.INFO):
-        for r in staged_per_file(landing, wh, day).collect():
-            log.info("staged %s rows of %s", r.rows_staged, r.file_name)
-    added.update(extend_dimensions(wh, wh.staged(day.isoformat())))
-    added.update(publish_facts(wh, day))
+    steps = concurrently(
+        {
+            "dimensions": lambda: extend_dimensions(wh, wh.staged(day.isoformat())),
+            "files": lambda: staged_per_file(landing, wh, day).select("file_name", "rows_staged").collect(),
+        }
+    )
+    files = sorted(steps["files"])
+    for name, rows in files:
+        log.info("staged %s rows of %s", rows, name)
+    added.update(steps["dimensions"])
+    added.update(publish_facts(wh, day, loaded_by=day))
+    wh.record_load(
+        {
+            "report_date": day,
+            "files": [r.asDict() for r in files],
+            "calendar_added": added[f"{MART}.d_calendar"],
+            "customers_added": added[f"{MART}.d_customer"],
+            "items_added": added[f"{MART}.d_item"],
+            "activity_rows": added[f"{MART}.f_activity"],
+            "sales_rows": added[f"{MART}.f_daily_sales"],
+        }
+    )
     return counts_frame(wh.spark, added, "rows_added")
 
 
@@ -265,11 +304,11 @@ def delivery_problems(landing: Landing, start: dt.date | str, end: dt.date | str
         if missing:
             problems[day] = IncompleteDelivery(f"no increment {day} file for {', '.join(missing)}")
             continue
-        for feed in FEEDS:
-            known = {n for n, _ in RAW_COLUMNS[feed]}
-            unknown = sorted({r.c for r in rows if r.feed == feed and r.c is not None} - known)
-            if unknown:
-                problems[day] = ValueError(f"{feed}: header columns not in the declared schema: {unknown}")
+        try:
+            for feed in FEEDS:
+                require_declared(feed, {r.c for r in rows if r.feed == feed and r.c is not None})
+        except ValueError as undeclared:
+            problems[day] = undeclared
     return problems
 
 
@@ -320,9 +359,7 @@ def stage_increment(landing: Landing, wh: Warehouse, report_date: dt.date | str)
     day = as_date(report_date)
     pairs = landing.files(None, INCREMENT, day).select("feed", F.explode_outer("header").alias("c")).distinct().collect()
     for feed in FEEDS:
-        unknown = sorted({r.c for r in pairs if r.feed == feed and r.c is not None} - {n for n, _ in RAW_COLUMNS[feed]})
-        if unknown:
-            raise ValueError(f"{feed}: header columns not in the declared schema: {unknown}")
+        require_declared(feed, {r.c for r in pairs if r.feed == feed and r.c is not None})
     stage_batch(landing, wh, day)
     return staged_per_file(landing, wh, day)
 
