@@ -12,7 +12,6 @@ backfill    bootstrap, then one daily load per report date in order, stopping
             at the first date whose delivery is incomplete.
 publish_facts recomputes both facts of one day from everything staged, so
             late rows and failed or repeated loads leave a correct day.
-restate_late_days republishes every day whose facts late rows made out of date.
 
 Every job checks its inputs before touching the mart.  Facts are computed
 and checkpointed first, then written, so a failing fact leaves both facts of
@@ -121,11 +120,8 @@ def quarantined(wh: Warehouse, feed: str, batch: str, rows: DataFrame, quarantin
     return accepted_orders(rows)
 
 
-def bootstrap(landing: Landing, wh: Warehouse, quarantine: bool = False) -> DataFrame:
-    """Reset the warehouse and build it from the snapshot files.
-
-    Returns one row per table with the rows it holds afterwards.
-    """
+def stage_snapshot(landing: Landing, wh: Warehouse, quarantine: bool = False) -> None:
+    """Reset the warehouse and stage the cleaned snapshot files."""
     require_delivery(landing, SNAPSHOT)
     wh.create()
     snap = cleaned_snapshot(landing)
@@ -135,6 +131,14 @@ def bootstrap(landing: Landing, wh: Warehouse, quarantine: bool = False) -> Data
         return lambda: wh.replace(f"{STAGE}.{feed}", rows.withColumn(BATCH, F.lit(SNAPSHOT_BATCH)))
 
     concurrently({feed: stage(feed) for feed in FEEDS})
+
+
+def bootstrap(landing: Landing, wh: Warehouse, quarantine: bool = False) -> DataFrame:
+    """Reset the warehouse and build it from the snapshot files.
+
+    Returns one row per table with the rows it holds afterwards.
+    """
+    stage_snapshot(landing, wh, quarantine)
     staged = wh.staged()
     wh.replace(f"{MART}.d_calendar", build_calendar(staged))
     calendar = wh.read(f"{MART}.d_calendar")
@@ -381,17 +385,25 @@ def run_load_day(spark: SparkSession, landing_dir: str, report_date: dt.date | s
     return load_day(landing, wh, report_date)
 
 
+def backfilled_warehouse(landing: Landing, start: dt.date | str, end: dt.date | str) -> Warehouse:
+    """A fresh warehouse backfilled over a range, or up to the first date with an
+    incomplete delivery, which is logged as an error."""
+    wh = scratch_warehouse(landing.manifest.sparkSession)
+    try:
+        backfill(landing, wh, start, end)
+    except IncompleteDelivery as stopped:
+        log.error("backfill stopped: %s", stopped)
+    return wh
+
+
 def run_backfill_days(spark: SparkSession, landing_dir: str, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Backfill a fresh warehouse over a range; the resulting sales fact by date."""
-    landing, wh = Landing.open(spark, landing_dir), scratch_warehouse(spark)
-    backfill(landing, wh, start, end)
-    return daily_sales_by_date(wh)
+    return daily_sales_by_date(backfilled_warehouse(Landing.open(spark, landing_dir), start, end))
 
 
 def run_key_violations(spark: SparkSession, landing_dir: str, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Key violations of the mart a backfill over the range leaves."""
-    landing, wh = Landing.open(spark, landing_dir), scratch_warehouse(spark)
-    backfill(landing, wh, start, end)
+    wh = backfilled_warehouse(Landing.open(spark, landing_dir), start, end)
     return key_violations(wh.read(f"{MART}.d_calendar"), wh.read(f"{MART}.f_daily_sales"), wh.read(f"{MART}.f_activity"))
 
 

@@ -1,9 +1,9 @@
 """Item demand forecast: daily units per item for the fortnight after the data.
 
-The model is an item's recent level: its mean daily units over the last four
-weeks, empty days counting as zero.  On held-out fortnights of this data it
-cut squared error by about a third against a zero forecast and tracked total
-demand within ten percent, where adding a weekday profile only added noise.
+The model is an item's recent level: its mean daily units over the whole
+history, empty days counting as zero and a day's weight halving every two weeks
+of age.  On held-out fortnights it had less squared error than the plain mean of
+all days or of the last four weeks; a weekday profile only added noise.
 Each item's history is summed per day first, and the forecast days are
 generated per item with `sequence`, not joined.
 """
@@ -18,7 +18,7 @@ from salesmart.plans.staging import clean_orders
 from salesmart.sources.landing import Landing
 
 HORIZON_DAYS = 14
-LEVEL_DAYS = 28
+HALF_LIFE_DAYS = 14
 
 
 def daily_item_units(orders: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def daily_item_units(orders: DataFrame) -> DataFrame:
 
 
 def item_demand_forecast(
-    orders: DataFrame, horizon: int = HORIZON_DAYS, level_days: int = LEVEL_DAYS, end_day: Column | None = None
+    orders: DataFrame, horizon: int = HORIZON_DAYS, half_life: int = HALF_LIFE_DAYS, end_day: Column | None = None
 ) -> DataFrame:
     """Forecast daily units per item for `horizon` days after the last order day.
 
@@ -41,14 +41,15 @@ def item_demand_forecast(
     daily = daily_item_units(orders)
     end = daily.select(F.max("day")).scalar() if end_day is None else end_day
     history = daily.where(F.col("day") <= end)
-    recent = history.where(F.col("day") > F.date_sub(end, level_days))
-    level = recent.groupBy("item_id").agg((F.sum("units") / F.lit(level_days)).alias("level"))
-    items = history.select("item_id").distinct()
-    future = items.select(
-        "item_id", F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, horizon))).alias("forecast_date")
-    )
-    return future.join(level, "item_id", "left").select(
-        "item_id", "forecast_date", F.coalesce("level", F.lit(0.0)).cast("double").alias("units_forecast")
+    weight = F.pow(F.lit(0.5), F.date_diff(end, F.col("day")) / half_life)
+    # The weights of all days since the first one, as a geometric series.
+    span = F.date_diff(end, history.select(F.min("day")).scalar()) + 1
+    all_weights = (1 - F.pow(F.lit(0.5), span / half_life)) / (1 - 0.5 ** (1 / half_life))
+    level = history.groupBy("item_id").agg((F.sum(F.col("units") * weight) / all_weights).alias("units_forecast"))
+    return level.select(
+        "item_id",
+        F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, horizon))).alias("forecast_date"),
+        F.col("units_forecast").cast("double"),
     )
 
 

@@ -34,6 +34,9 @@ CASES = [
     ("rolling_7day_net", revenue.run_rolling_7day_net, revenue.ROLLING_7DAY_NET_SQL, {}),
     ("city_item_rollup", revenue.run_city_item_rollup, revenue.CITY_ITEM_ROLLUP_SQL, {}),
     ("city_month_over_month", revenue.run_city_month_over_month, revenue.CITY_MONTH_OVER_MONTH_SQL, {}),
+    ("revenue_as_known", revenue.run_revenue_as_known, revenue.REVENUE_AS_KNOWN_SQL, {}),
+    ("item_abc_classes", revenue.run_item_abc_classes, revenue.ITEM_ABC_CLASSES_SQL, {}),
+    ("clicks_before_purchase", activity.run_clicks_before_purchase, activity.CLICKS_BEFORE_PURCHASE_SQL, {}),
     ("basket_pairs", revenue.run_basket_pairs, revenue.BASKET_PAIRS_SQL, {}),
     ("refund_matching", revenue.run_refund_matching, revenue.REFUND_MATCHING_SQL, {}),
     ("research_vs_orders", revenue.run_research_vs_orders, revenue.RESEARCH_VS_ORDERS_SQL, {}),
