@@ -8,7 +8,7 @@ daily_overview        answers the dashboard question in SQL over the mart's tabl
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from salesmart.warehouse import MART, Warehouse
 SALES = f"{MART}.f_daily_sales"
 CLICKS = f"{MART}.f_activity"
 MONEY = "decimal(24,2)"
+DATES_AT_A_TIME = 8
 
 
 def _total(column: str, dtype: str = "bigint") -> Column:
@@ -76,9 +77,11 @@ def restate_late_days(wh: Warehouse) -> DataFrame:
     def restate(table: str):
         def run() -> None:
             rows = fresh[table].join(F.broadcast(late), "date_id", "left_semi")
+            # Days without any row left, looked up before their files change.
+            old = stored[table].select("date_id").distinct().join(late, "date_id", "left_semi")
+            emptied = old.join(rows.select("date_id").distinct(), "date_id", "left_anti").collect()
             wh.replace_partitions(table, rows)
-            emptied = stored[table].select("date_id").distinct().join(late, "date_id", "left_semi")
-            for day in emptied.join(rows.select("date_id").distinct(), "date_id", "left_anti").collect():
+            for day in emptied:
                 wh.replace_partition(table, day.date_id, rows.where("false"))
 
         return run
@@ -168,7 +171,9 @@ def run_stage_reconciliation(spark: SparkSession, landing_dir: str, again: dt.da
     landing, wh = Landing.open(spark, landing_dir), scratch_warehouse(spark)
     stage_snapshot(landing, wh)
     dates = landing.files(None, INCREMENT).where(F.col("report_date").isNotNull()).select("report_date").distinct()
-    for day in sorted(r.report_date for r in dates.collect()):
-        stage_increment(landing, wh, day)
+    days = sorted(r.report_date for r in dates.collect())
+    # Report dates own separate folders, so several can be staged at a time.
+    for i in range(0, len(days), DATES_AT_A_TIME):
+        concurrently({str(d): partial(stage_increment, landing, wh, d) for d in days[i : i + DATES_AT_A_TIME]})
     stage_increment(landing, wh, again)
     return stage_reconciliation(landing, wh)
