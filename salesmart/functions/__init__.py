@@ -4,39 +4,3 @@ All are built-in Spark SQL expressions and so stay inside whole-stage code
 generation; only the name normaliser in `text` runs Python, as an
 Arrow-batched pandas UDF.
 """
-
-from salesmart.functions.dates import (
-    date_parts,
-    day_literal,
-    day_start,
-    month_name,
-    month_start,
-    on_day,
-    timestamp_literal,
-    to_day,
-    to_timestamp_ntz,
-)
-from salesmart.functions.money import (
-    REFUND_STATUS,
-    is_refund,
-    net_amount,
-    signed_payment,
-    unit_price,
-)
-
-__all__ = [
-    "REFUND_STATUS",
-    "date_parts",
-    "day_literal",
-    "day_start",
-    "is_refund",
-    "month_name",
-    "month_start",
-    "net_amount",
-    "on_day",
-    "signed_payment",
-    "timestamp_literal",
-    "to_day",
-    "to_timestamp_ntz",
-    "unit_price",
-]

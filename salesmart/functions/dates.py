@@ -41,10 +41,6 @@ def to_day(ts: Column | str) -> Column:
     return F.to_date(_col(ts))
 
 
-def to_timestamp_ntz(value: Column | str) -> Column:
-    """Cast text or a date to a zoneless timestamp; a bare date means midnight."""
-    return _col(value).cast("timestamp_ntz")
-
 
 def day_start(day: Column | str) -> Column:
     """Midnight of a DATE, as TIMESTAMP_NTZ."""

@@ -73,6 +73,7 @@ log = logging.getLogger(__name__)
 
 STAGE_TABLES = [f"{STAGE}.{f}" for f in FEEDS]
 REJECTS = f"{STAGE}.order_rejects"
+ALL_FILES_BATCH = "all-files"
 DIMENSIONS = [f"{MART}.d_calendar", f"{MART}.d_customer", f"{MART}.d_item"]
 FACTS = [f"{MART}.f_activity", f"{MART}.f_daily_sales"]
 SALES_KEY = ["date_id", "item_id", "customer_id", "status"]
@@ -425,6 +426,16 @@ def run_publish_day(
     return sales.join(calendar.select("date_id"), "date_id", "left_semi")
 
 
+def run_staging_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Stage the order rows of every landed file in a fresh warehouse, with the rows
+    that the stage schema or the price rule rejects set aside; the quarantine table."""
+    landing, wh = Landing.open(spark, landing_dir), scratch_warehouse(spark)
+    wh.create()
+    accepted = quarantined(wh, ORDERS, ALL_FILES_BATCH, clean_feed(landing, ORDERS), quarantine=True)
+    wh.replace_partition(f"{STAGE}.{ORDERS}", ALL_FILES_BATCH, accepted)
+    return wh.read(REJECTS).drop(BATCH)
+
+
 def run_stage_increment(spark: SparkSession, landing_dir: str, report_date: dt.date | str) -> DataFrame:
     """Stage one report date's increment files into a fresh warehouse."""
     landing, wh = Landing.open(spark, landing_dir), scratch_warehouse(spark)

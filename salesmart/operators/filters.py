@@ -20,10 +20,3 @@ def filter_report_day(df: DataFrame, ts_col: str, day: dt.date | str, literal: b
     if literal:
         return df.where(F.col(ts_col) == timestamp_literal(day))
     return df.where(on_day(ts_col, day))
-
-
-def project_columns(df: DataFrame, renames: dict[str, str], constants: dict[str, object] | None = None) -> DataFrame:
-    """Select and rename columns (`{output: source}`) and add constant columns."""
-    cols = [F.col(src).alias(out) for out, src in renames.items()]
-    cols += [F.lit(v).alias(k) for k, v in (constants or {}).items()]
-    return df.select(*cols)

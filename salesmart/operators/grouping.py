@@ -1,4 +1,4 @@
-"""Grouping, window, sort and set helpers with the mart's NULL and tie rules."""
+"""Grouping, window and set helpers with the mart's NULL and tie rules."""
 
 from __future__ import annotations
 
@@ -22,10 +22,6 @@ def group_max(df: DataFrame, keys: list[str], col: str, alias: str | None = None
     return df.groupBy(*keys).agg(F.max(col).alias(alias or col))
 
 
-def group_sum(df: DataFrame, keys: list[str], cols: dict[str, str]) -> DataFrame:
-    """Sum of each column per group (NULLs ignored, NULL when all are NULL)."""
-    return df.groupBy(*keys).agg(*[F.sum(src).alias(out) for out, src in cols.items()])
-
 
 def avg_unit_price(amount: str = "payment_amount", quantity: str = "quantity", integer_division: bool = False) -> Column:
     """Unweighted mean of per-row unit prices, rounded half away from zero to cents.
@@ -48,10 +44,6 @@ def latest_value(df: DataFrame, key: str, order_desc: list[Column], cols: list[s
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).select(key, *cols)
 
 
-def sort_nulls_last(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Ascending sort with NULLs after every value."""
-    return df.orderBy(*[F.asc_nulls_last(c) for c in cols])
-
 
 def union_distinct(*dfs: DataFrame) -> DataFrame:
     """Set union by column name: duplicates across and within inputs removed."""

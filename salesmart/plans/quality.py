@@ -211,9 +211,6 @@ def run_status_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     return status_audit(clean_orders(Landing.open(spark, landing_dir)))
 
 
-def run_staging_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return staging_rejects(clean_orders(Landing.open(spark, landing_dir)))
-
 
 # Reference SQL (DuckDB) for testing the data-quality reports.
 DEDUP_REPORT_SQL = """

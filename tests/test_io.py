@@ -6,10 +6,11 @@ import tempfile
 import uuid
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart.jobs import bootstrap
-from salesmart.schemas import ORDERS
+from salesmart.schemas import ORDERS, RESEARCH
 from salesmart.sources.csv_feed import read_feed_csv
 from salesmart.sources.jdbc import round_trip
 from salesmart.streaming.activity_hourly import hourly_totals, start_activity_hourly_stream
@@ -57,6 +58,22 @@ def test_csv_reader_binds_by_header_and_reads_missing_value_tokens(spark):
     assert b3.quantity == 4 and b3.status is None and b3.date_time is None and b3.file_name == "b.csv"
 
 
+def test_whole_numbers_written_with_an_empty_fraction_and_row_ids_in_research(spark):
+    root = tempfile.mkdtemp(prefix="csv-")
+    header = ["id", "uniq_id", "date_id", "category_id", "geo_id", "sales_qty", "sales_amt"]
+    # Made-up research lines.
+    write(root, "r.csv", ",".join(header) + "\n1,x,2023-02-18,3.0,,2.00,500\n")
+    write(root, "bad.csv", ",".join(header) + "\n1,x,2023-02-18,3,1,2.5,500\n")
+
+    def read(name):
+        return read_feed_csv(spark, root, spark.createDataFrame([(name, RESEARCH, "snapshot", None, None, header)], MANIFEST), RESEARCH)
+
+    row = read("r.csv").first()
+    assert (row.category_id, row.geo_id, row.sales_qty, row.sales_amt) == (3, None, 2, 500)
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        read("bad.csv").collect()
+
+
 def test_jdbc_round_trip_keeps_rows_and_text_exactly(spark):
     # Derby runs inside this process; the names are made up for the test.
     items = spark.createDataFrame([(1, "Tea"), (2, 'Mug "XL", red'), (3, None), (None, "Pot "), (4, "Ré")], "item_id bigint, item_name string")
@@ -99,7 +116,7 @@ def test_increment_stream_resumes_without_counting_a_file_twice(spark, scratch):
     run()
     final = sorted(map(tuple, streamed_days_sales(wh).collect()), key=repr)
     assert len(final) == 10 and set(first) <= set(final)
-    assert wh.read("stage.user_order_log").where(F.col("batch").startswith("stream-")).count() == 10
+    assert wh.read("stage.user_order_log").where(F.col("batch") != "snapshot").count() == 10
 
 
 def test_hourly_activity_stream_counts_each_file_once(spark, scratch):

@@ -60,7 +60,7 @@ CASES = [
     ("incomplete_deliveries", quality.run_incomplete_deliveries, quality.INCOMPLETE_DELIVERIES_SQL, {}),
     ("file_arrival_lag", quality.run_file_arrival_lag, quality.FILE_ARRIVAL_LAG_SQL, {}),
     ("status_audit", quality.run_status_audit, quality.STATUS_AUDIT_SQL, {}),
-    ("staging_rejects", quality.run_staging_rejects, quality.STAGING_REJECTS_SQL, {}),
+    ("staging_rejects", jobs.run_staging_rejects, quality.STAGING_REJECTS_SQL, {}),
     ("bootstrap", jobs.run_bootstrap, jobs.BOOTSTRAP_SQL, {}),
     ("load_day", jobs.run_load_day, jobs.LOAD_DAY_SQL, DAY),
     ("stage_increment", jobs.run_stage_increment, jobs.STAGE_INCREMENT_SQL, DAY),
