@@ -5,7 +5,8 @@
     python -m salesmart.cli backfill --landing L --warehouse W --from 2023-04-01 --to 2023-04-30
     python -m salesmart.cli publish-day --landing L --warehouse W --date 2023-04-10
 
-The session comes from `SparkSession.builder.getOrCreate()`, so cluster
+With `--csv`, the landing folder holds `feed_files.parquet` and the CSV files
+that it lists.  The session comes from `SparkSession.builder.getOrCreate()`, so cluster
 settings (master, `spark.checkpoint.dir`, memory) come from spark-submit.
 """
 
@@ -17,6 +18,7 @@ import logging
 from pyspark.sql import SparkSession
 
 from salesmart import jobs
+from salesmart.sources.csv_landing import CsvLanding
 from salesmart.sources.landing import Landing
 from salesmart.warehouse import Warehouse
 
@@ -27,6 +29,7 @@ def parser() -> argparse.ArgumentParser:
     for name in ("bootstrap", "load-day", "backfill", "publish-day"):
         cmd = sub.add_parser(name)
         cmd.add_argument("--landing", required=True, help="folder with feed_files and the feed tables")
+        cmd.add_argument("--csv", action="store_true", help="read the landed CSV files that feed_files lists, not the feed tables")
         cmd.add_argument("--warehouse", required=True, help="root folder of the stage and mart tables")
         if name in ("bootstrap", "load-day"):
             cmd.add_argument("--quarantine", action="store_true", help="set rejected order rows aside")
@@ -42,7 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = SparkSession.builder.appName(f"salesmart-{args.command}").getOrCreate()
-    landing = Landing.open(spark, args.landing)
+    landing = (CsvLanding if args.csv else Landing).open(spark, args.landing)
     wh = Warehouse(spark, args.warehouse)
     if args.command == "bootstrap":
         jobs.bootstrap(landing, wh, quarantine=args.quarantine).show(truncate=False)

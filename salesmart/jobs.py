@@ -342,6 +342,14 @@ def daily_sales_by_date(wh: Warehouse) -> DataFrame:
     )
 
 
+def named_sales(wh: Warehouse) -> DataFrame:
+    """The sales fact by date with each item's name, the greatest one where the
+    dimension holds several, so that every fact row appears once."""
+    names = wh.read(f"{MART}.d_item").groupBy("item_id").agg(F.max("item_name").alias("item_name"))
+    sales = daily_sales_by_date(wh)
+    return sales.join(names, "item_id", "left").select(*sales.columns, "item_name")
+
+
 def staged_per_file(landing: Landing, wh: Warehouse, report_date: dt.date | str) -> DataFrame:
     """Rows staged per increment file of one report date (0 for header-only files)."""
     day = as_date(report_date)

@@ -45,7 +45,7 @@ def clean_feed(landing: Landing, feed: str, files: DataFrame | None = None, keep
     `keep_uniq_id` is set (for tracing rows across files).
     """
     files = landing.files(feed) if files is None else files
-    return clean_rows(landing.rows(feed), files, feed, landing.manifest_rows(), keep_uniq_id)
+    return clean_rows(landing.rows(feed, files), files, feed, landing.manifest_rows(), keep_uniq_id)
 
 
 def clean_rows(

@@ -5,7 +5,8 @@ snapshot (possibly split over several files) and then increment files per
 report date.  The landing zone keeps, per feed, one table holding the rows of
 every landed file tagged with `file_name`, and a manifest `feed_files` with
 one row per file: its feed, kind (`snapshot` or `increment`), report date,
-arrival time and CSV header.  A column missing from a file's header is NULL in
+arrival time and CSV header.  (`csv_landing` reads the CSV files themselves.)
+A column missing from a file's header is NULL in
 that file's rows; the header is what tells an absent column from a NULL one.
 """
 
@@ -30,9 +31,9 @@ class Landing:
     """Landed feed tables plus their manifest, as lazy DataFrames."""
 
     manifest: DataFrame
-    orders: DataFrame
-    activity: DataFrame
-    research: DataFrame
+    orders: DataFrame | None = None
+    activity: DataFrame | None = None
+    research: DataFrame | None = None
     folder: str | None = None
     _sizes: dict = field(default_factory=dict, compare=False, repr=False)
 
@@ -60,8 +61,9 @@ class Landing:
         files that landed after it was started."""
         return Landing.open(self.manifest.sparkSession, self.folder) if self.folder else self
 
-    def rows(self, feed: str) -> DataFrame:
-        """All landed rows of one feed."""
+    def rows(self, feed: str, files: DataFrame | None = None) -> DataFrame:
+        """Landed rows of one feed.  `files`, manifest rows, says which files the
+        caller will keep; a landing may read no others but need not filter."""
         return {ORDERS: self.orders, ACTIVITY: self.activity, RESEARCH: self.research}[feed]
 
     def files(

@@ -9,14 +9,15 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.jobs import bootstrap
+from salesmart.jobs import bootstrap, load_day, named_sales
 from salesmart.schemas import ORDERS, RESEARCH
 from salesmart.sources.csv_feed import read_feed_csv
+from salesmart.sources.csv_landing import CsvLanding
 from salesmart.sources.jdbc import round_trip
 from salesmart.streaming.activity_hourly import hourly_totals, start_activity_hourly_stream
 from salesmart.streaming.increments import start_increments_stream, streamed_days_sales
 from salesmart.warehouse import Warehouse
-from tests.landing_builder import INCREMENT_ACTIVITY, INCREMENT_ORDERS, INCREMENT_RESEARCH, golden
+from tests.landing_builder import INCREMENT_ACTIVITY, INCREMENT_ORDERS, INCREMENT_RESEARCH, REPORT_DATE, golden
 
 MANIFEST = "file_name string, feed string, kind string, report_date date, landed_at timestamp_ntz, header array<string>"
 
@@ -74,6 +75,34 @@ def test_whole_numbers_written_with_an_empty_fraction_and_row_ids_in_research(sp
         read("bad.csv").collect()
 
 
+def test_warehouse_loads_from_csv_files(spark, scratch):
+    """The same mart as from tables, with a line break in an item name, a file in
+    parts and one without rows."""
+    root = tempfile.mkdtemp(prefix="csv-landing-")
+    texts = {"increment_orders": INCREMENT_ORDERS.replace(",Cup,", ',"Cup,\nblue",')}
+    builder = golden(spark, **texts)
+    builder.add(RESEARCH, "increment", "date_id,category_id", REPORT_DATE)
+    landing = builder.build()
+    for name, feed, _, _, _, header in builder.files:
+        rows = landing.rows(feed).where(F.col("file_name") == name).collect()
+        lines = [",".join("" if r[c] is None else '"%s"' % r[c] for c in header) for r in rows]
+        parts = {f"{name}/part-{k}.csv": lines[k::2] for k in range(2)} if feed == ORDERS else {name: lines}
+        for part, some in parts.items():
+            write(root, part, "\n".join([",".join(header), *some]) + "\n")
+    landing.manifest.write.parquet(f"{root}/feed_files.parquet")
+
+    def sales(source, name):
+        wh = Warehouse(spark, f"{scratch}/{name}-{uuid.uuid4().hex}")
+        bootstrap(source, wh)
+        load_day(source, wh, REPORT_DATE)
+        return sorted(map(tuple, named_sales(wh).collect()), key=repr)
+
+    got = sales(CsvLanding.open(spark, root), "from-csv")
+    assert got == sales(landing, "from-tables") and len(got) == 8
+    # An item with several names takes the greatest and its fact rows stay single.
+    assert {r[1]: r[-1] for r in got} == {10: "Green tea", 20: "Mug", 40: "Tea cup"}
+
+
 def test_jdbc_round_trip_keeps_rows_and_text_exactly(spark):
     # Derby runs inside this process; the names are made up for the test.
     items = spark.createDataFrame([(1, "Tea"), (2, 'Mug "XL", red'), (3, None), (None, "Pot "), (4, "Ré")], "item_id bigint, item_name string")
