@@ -12,7 +12,7 @@ The vocabulary of all documents is counted, spelled and scored once, as a Spark
 table.  Words frequent enough that only a bounded number can exist are broadcast;
 the others of each document are joined to the vocabulary.  The trie keeps
 n-grams above a fixed share of all bytes, which bounds its size however much text
-it learns from.  Executors fetch it as a file and map it into memory.
+it learns from.  Executors fetch it from shared storage and map it into memory.
 
 A null text is empty and has one token, its end.  Repeated rows are each scored.
 """
@@ -20,7 +20,6 @@ A null text is empty and has one token, its end.  Repeated rows are each scored.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 from functools import lru_cache
 
@@ -33,6 +32,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.batches import Words, fold_of, id_and_text, map_texts, split_words
 from salesmart.llm.trie import Trie, build_trie
+from salesmart.session import scratch_folder
 
 ORDER = 6  # bytes in the longest n-grams
 NGRAM_SHARE = 2e-7  # of all bytes, that an n-gram needs to be kept
@@ -128,7 +128,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     decimal log-probabilities of the whole text."""
     context = docs.sparkSession.sparkContext
     counted = count_words(docs.select(F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))).checkpoint()
-    trie = os.path.join(tempfile.mkdtemp(prefix="ngram-trie-"), f"{uuid.uuid4().hex}.trie")
+    trie = f"{scratch_folder(docs.sparkSession, 'ngram-trie')}/{uuid.uuid4().hex}.trie"
     learn_spelling(counted, trie)
     context.addFile(trie)
     total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()

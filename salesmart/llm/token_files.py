@@ -3,9 +3,9 @@
 Documents are sorted by id across files.  Each file is an Arrow stream whose
 batches hold fixed-size lists: `ids`, the tokens of consecutive documents cut
 into sequences of equal length, and `mask`, true where a token is real and false
-in the padding at the end of a file.  Ids take 16 bits where the vocabulary allows.  A sequence is found by its number alone, and a
-memory-mapped file gives it without a copy.  An index lists every document's
-file, place and length.
+in the padding at the end of a file.  Ids take 16 bits where the vocabulary
+allows.  A sequence is found by its number alone, and a memory-mapped file gives
+it without a copy.  An index lists every document's file, place and length.
 
 A task writes its file under a name of its own attempt and reports it; only
 reported files enter the index, so a repeated task leaves no double content.
@@ -30,6 +30,7 @@ from tokenizers import Tokenizer
 
 from salesmart.llm.batches import id_and_text, slices
 from salesmart.llm.bpe import WordwiseEncoder, byte_letters, read_vocabulary
+from salesmart.llm.store import create_file, open_store
 from salesmart.session import scratch_folder
 
 SEQUENCE = 2048  # tokens in a sequence
@@ -49,20 +50,14 @@ def id_type(vocabulary: str) -> pa.DataType:
     return pa.uint16() if Tokenizer.from_str(vocabulary).get_vocab_size() <= 1 << 16 else pa.uint32()
 
 
-def open_store(path: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (pafs.LocalFileSystem(), path)
-
-
 class SequenceWriter:
     """Appends tokens to one Arrow stream file in fixed-size batches."""
 
     def __init__(self, path: str, sequence: int, kind: pa.DataType):
-        store, at = open_store(path)
-        store.create_dir(at.rpartition("/")[0], recursive=True)
         self.sequence, self.rest, self.count = sequence, np.zeros(0, kind.to_pandas_dtype()), 0
         fields = [("ids", pa.list_(kind, sequence)), ("mask", pa.list_(pa.bool_(), sequence))]
         self.schema = pa.schema(fields, metadata={"sequence": str(sequence)})
-        self.sink = store.open_output_stream(at)
+        self.sink = create_file(path)
         self.stream = pa.ipc.new_stream(self.sink, self.schema)
 
     def put(self, ids: np.ndarray, mask: np.ndarray) -> None:

@@ -13,6 +13,8 @@ import json
 
 import numpy as np
 
+from salesmart.llm.store import create_file
+
 STEP = 16 / 65535  # a stored weight is a negative decimal logarithm in these steps
 POPCOUNT = np.array([b.bit_count() for b in range(256)], np.uint8)
 #: The place of the k-th one in each byte.
@@ -84,7 +86,7 @@ def build_trie(path: str, levels: list[tuple[np.ndarray, np.ndarray]], discount:
         layout["arrays"][name] = [at, len(a), a.dtype.str]
         at += a.nbytes + -a.nbytes % 8
     head = json.dumps(layout).encode()
-    with open(path, "wb") as f:
+    with create_file(path) as f:
         f.write(len(head).to_bytes(8, "little") + head + b" " * (-len(head) % 8))
         for a in arrays.values():
             f.write(a.tobytes() + b"\0" * (-a.nbytes % 8))
