@@ -61,7 +61,13 @@ def drop_repeated_keys(rows: DataFrame, key: str = "uniq_id", file_col: str = "f
     dup = repeated_keys(rows, key, file_col, applies).select(
         F.col(file_col).alias("_dup_file"), F.col(key).alias("_dup_key")
     )
-    cond = (F.col(file_col) == F.col("_dup_file")) & F.col(key).eqNullSafe(F.col("_dup_key"))
+    own_key = F.col(key)
+    if applies is not None:
+        # The rows of a file without the key column would all meet in one NULL key;
+        # they are spread by their row ids instead and match nothing.
+        row_ids = [c for c in ROW_ID_COLUMNS if c in rows.columns]
+        own_key = F.when(applies, own_key).otherwise(F.xxhash64(*row_ids).cast(rows.schema[key].dataType))
+    cond = (F.col(file_col) == F.col("_dup_file")) & own_key.eqNullSafe(F.col("_dup_key"))
     if applies is not None:
         # Referencing the flag (which comes with the file selection) keeps the
         # optimizer from pushing this anti-join below that selection, so only
