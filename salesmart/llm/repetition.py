@@ -29,11 +29,15 @@ ROLL = np.uint64(0x9E3779B97F4A7C55)  # odd, so that powers never vanish
 @dataclass(frozen=True)
 class Rules:
     """Largest shares of characters that a kept text may have in repeated
-    n-grams (by n-gram length) and in repeated lines."""
+    n-grams (by n-gram length) and in repeated lines.
+
+    Words in a repeated long n-gram also lie in repeated short ones, so the limits
+    fall with the length and stay well below `max_repeat_words_percent`; otherwise
+    they would never decide."""
 
     min_words: int = 50
     max_repeat_words_percent: int = 50
-    max_ngram_share: dict[int, float] = field(default_factory=lambda: {5: 0.45, 8: 0.40, 10: 0.35})
+    max_ngram_share: dict[int, float] = field(default_factory=lambda: {5: 0.32, 8: 0.29, 10: 0.25})
     max_line_share: float = 0.45
 
 

@@ -38,5 +38,22 @@ def test_repeated_passages_are_rejected_and_varied_text_is_kept(spark):
     assert shares[1] == [0.0, 0.0, 0.0] and all(s > 0.3 for s in shares[2])
 
 
+def test_a_third_in_repeated_passages_is_too_much(spark):
+    fresh = lambda name, n: [f"{name}{k:03}" for k in range(n)]
+
+    def text(length, percent):
+        """400 words, `percent` of them in passages of `length` words that occur twice."""
+        passages = [fresh(f"p{k:02}", length) for k in range(round(4 * percent / 2 / length))]
+        other = fresh("oth", 400 - 2 * length * len(passages))
+        parts = [word for k, passage in enumerate(passages * 2) for word in [*passage, *other[k : k + 1]]]
+        return " ".join(parts + other[2 * len(passages) :])
+
+    shares = [(10, 15), (10, 30), (10, 35), (10, 45), (8, 24), (8, 32), (5, 25), (5, 35)]
+    df = spark.createDataFrame([(k, text(*s)) for k, s in enumerate(shares)], "doc_id int, text string")
+    found = {shares[r.doc_id]: r for r in repetition.measure_repetition(df).collect()}
+    assert not any(r.base_failed for r in found.values())
+    assert {s for s, r in found.items() if r.kept} == {(10, 15), (8, 24), (5, 25)}
+
+
 def test_empty_table(no_docs):
     assert repetition.keep_good(no_docs).count() == 0
