@@ -24,7 +24,7 @@ from salesmart.llm.bpe import encode_texts
 from salesmart.llm.decontaminate import decontaminate
 from salesmart.llm.language_id import fit_languages, keep_known_languages
 from salesmart.llm.repetition import keep_good
-from salesmart.llm.simhash import near_duplicates
+from salesmart.llm.simhash import keep_one_of_each
 from salesmart.session import scratch_folder
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -41,11 +41,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; rows
-    without an id cannot be told apart and all stay."""
-    groups = near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies, whether or not ids are unique."""
+    return keep_one_of_each(docs)
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -168,20 +168,10 @@ def shard_links(points: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(left), np.concatenate(right)
 
 
-def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 2, shard_size: int = SHARD_SIZE
-) -> DataFrame:
-    """One row per document: doc_id, fingerprint (16 hexadecimal digits) and
-    component_id, the smallest id of all documents it is linked to, directly or
-    through others.  Ids are integers.  Empty and null texts share fingerprint 0
-    and are linked like any other; rows with a null id get a group but never
-    name it unless the whole group has none."""
-
-    def prepare():
-        return lambda b: pa.RecordBatch.from_pydict({"doc_id": b.column("doc_id").cast("int64"), "print": fingerprints(b.column("text"), shingle)})
-
-    prints = map_texts(id_and_text(docs, id_col, text_col), prepare, "doc_id long, print long").checkpoint()
-    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first_id")).checkpoint()
+def add_groups(distinct: DataFrame, max_bits: int, shard_size: int) -> DataFrame:
+    """Add to distinct fingerprints, in the column `print`, the `group` that each
+    is linked to, directly or through others."""
+    distinct = distinct.checkpoint()
     total = distinct.count()
     sample = distinct.select("print").orderBy(F.xxhash64("print")).limit(SAMPLE).toPandas()["print"].to_numpy(np.int64)
     tree = fit_shards(sample.view(np.uint64), total, max_bits, shard_size) if total else 0
@@ -197,10 +187,34 @@ def near_duplicates(
         return pa.table({"a": points[a], "b": points[b]})
 
     links = distinct.select("print").mapInArrow(route, "shard long, print long").groupBy("shard").applyInArrow(link, "a long, b long")
-    groups = connected_components(links)
-    named = distinct.join(groups.withColumnRenamed("node", "print"), "print", "left").select(
-        "print", "first_id", F.coalesce("component", "print").alias("group")
-    )
+    groups = connected_components(links).withColumnRenamed("node", "print")
+    return distinct.join(groups, "print", "left").select(distinct["*"], F.coalesce("component", "print").alias("group"))
+
+
+def print_texts(docs: DataFrame, shingle: int, *more: str) -> DataFrame:
+    """(doc_id, text) rows to doc_id and `print`, the fingerprint, with further
+    integer columns as they are."""
+
+    def prepare():
+        def work(b):
+            kept = {c: b.column(c) for c in more}
+            return pa.RecordBatch.from_pydict({"doc_id": b.column("doc_id").cast("int64"), "print": fingerprints(b.column("text"), shingle)} | kept)
+
+        return work
+
+    return map_texts(docs, prepare, ", ".join(f"{c} long" for c in ("doc_id", "print", *more))).checkpoint()
+
+
+def near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 2, shard_size: int = SHARD_SIZE
+) -> DataFrame:
+    """One row per document: doc_id, fingerprint (16 hexadecimal digits) and
+    component_id, the smallest id of all documents it is linked to, directly or
+    through others.  Ids are integers.  Empty and null texts share fingerprint 0
+    and are linked like any other; rows with a null id get a group but never
+    name it unless the whole group has none."""
+    prints = print_texts(id_and_text(docs, id_col, text_col), shingle)
+    named = add_groups(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), max_bits, shard_size)
     smallest = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
     return (
         prints.join(named.join(smallest, "group").select("print", "component_id"), "print")
@@ -208,6 +222,25 @@ def near_duplicates(
     )
 
 
+def keep_one_of_each(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 2, shard_size: int = SHARD_SIZE
+) -> DataFrame:
+    """Exactly one row of each group of near copies, with all its columns: the
+    one with the smallest id, null ids last.
+
+    Rows are told apart by two hashes of their whole content, so ids may repeat
+    or be missing.  Rows equal in every column are one row.
+    """
+    content = [*docs.columns, *[F.col(c).isNull() for c in docs.columns]]  # hashes skip nulls
+    hashes = {"row_hash": F.xxhash64(*content), "row_check": F.xxhash64(F.lit(SEED), *content)}
+    keyed = docs.select(F.struct("*").alias("row"), *[h.alias(name) for name, h in hashes.items()])
+    prints = print_texts(id_and_text(docs, id_col, text_col, *[h.alias(name) for name, h in hashes.items()]), shingle, *hashes)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *hashes)
+    named = add_groups(prints.groupBy("print").agg(F.min(order).alias("first")), max_bits, shard_size)
+    chosen = named.groupBy("group").agg(F.min("first").alias("first")).select(*[f"first.{name}" for name in hashes])
+    return keyed.dropDuplicates([*hashes]).join(chosen, [*hashes], "left_semi").select("row.*")
+
+
 def run_simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -85,5 +85,17 @@ def test_components_of_chains_and_stars(spark):
     assert found == {k: 1 for k in range(2, 41)} | {k: 100 for k in range(101, 160)} | {300: 200}
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    rng = random.Random(6)
+    a, b, c, d, e = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(80)) for _ in range(5))
+    rows = [(1, a, "x"), (1, a, "x"), (1, a, "y"), (2, a, "x"), (2, b, "x"), (None, c, "x"), (None, c, "x"), (None, d, "x"), (3, d, "x"), (4, e, None), (4, e, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    kept = simhash.keep_one_of_each(df)
+    assert kept.columns == df.columns
+    found = kept.collect()
+    assert sorted((r.text, r.doc_id or 0) for r in found) == sorted([(a, 1), (b, 2), (c, 0), (d, 3), (e, 4)])
+
+
 def test_empty_table(no_docs):
+    assert simhash.keep_one_of_each(no_docs).count() == 0
     assert simhash.near_duplicates(no_docs).count() == 0
