@@ -1,11 +1,15 @@
 """Toxicity scores from class-conditional Kneser-Ney models.
 
-Two models of spelling, one of toxic and one of ordinary documents, give the
-likelihood of every word as a sequence of bytes.  Each has counts of its own for
-the longest n-grams only; shorter contexts are backoff counts that both share, so
-an expression seen in neither class speaks for neither.  The difference of the
-log-likelihoods, divided by the length of the text, is turned into a score
-between 0 and 1 with labelled documents that the counts did not use.
+Two models, one of toxic and one of ordinary documents, give the likelihood of
+every word.  Each counts the texts of its class that hold a word after the one
+before it, backs off to the word alone, and from there to the word's spelling.
+Backoff counts are shared by both models, so an expression seen in neither class,
+or in a single text, speaks for neither.  Toxic texts consist mostly of ordinary
+words, so the toxic model says that only a small share of a text is typical of its
+class: a few insults count, and the topic of a text hardly does.  The difference
+of the log-likelihoods, by the root of the length that chance differences grow
+with, is turned into a score between 0 and 1 with labelled documents that the
+counts did not use.
 
 The models are fitted to a bounded sample of labelled documents.  Empty and null
 texts get the score of an undecided text.  Repeated rows are scored alike.
@@ -18,16 +22,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.batches import fold_of, id_and_text, map_texts, split_words
+from salesmart.llm.batches import Words, fold_of, id_and_text, map_texts, mix, split_words
 from salesmart.llm.samples import bounded_sample
 
 ORDER = 6  # bytes in the longest n-grams
 DISCOUNT = 0.75  # of the shared backoff counts
-CLASS_DISCOUNT = 3.0  # of a class's own counts, so that chance finds do not speak for it
-TOLERANCE = 1.5  # differences in log-likelihood that the mixture of topics and languages in a class can cause
+CLASS_DISCOUNT = 1  # of a class's own counts, so that a single text does not speak for it
+TOXIC_SHARE = 0.001  # of the words in a toxic text that are drawn from its class alone
+SPELLING, WORD, PAIR = range(3)  # kinds of counts
 PER_CLASS = 6000  # labelled documents of each class to fit to, about
 THRESHOLD = 0.7
 
@@ -46,6 +52,16 @@ def word_windows(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes[inside], word[: len(codes)][inside]
 
 
+def word_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each distinct word, and of each word together with the one before
+    it in its text."""
+    own = np.array([xxhash.xxh64_intdigest(w) for w in words.vocabulary.cast(pa.binary()).to_pylist()], np.uint64)
+    each = own[words.id]
+    before = np.concatenate([np.zeros(1, np.uint64), each[:-1]])[: len(each)]
+    before[np.diff(words.row, prepend=-1) > 0] = 0
+    return own, mix(before) + each
+
+
 def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of keys in a sorted table, and whether they are there."""
     if not len(table):
@@ -68,20 +84,47 @@ def backoff(codes: np.ndarray, order: int) -> np.ndarray:
     return p[where]
 
 
+@dataclass
+class ClassCounts:
+    """What each class's own counts of known words or pairs weigh against the
+    share that both classes leave to backoff."""
+
+    keys: np.ndarray
+    toxic: np.ndarray
+    ordinary: np.ndarray
+
+    @classmethod
+    def fit(cls, keys: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray, totals: tuple[int, int, int]) -> ClassCounts:
+        """From sorted keys and their counts.  `totals`: all toxic and ordinary
+        counts, and what the discounts take from them."""
+        shared = totals[2] * CLASS_DISCOUNT * (toxic + ordinary) / max(totals[0] + totals[1], 1) ** 2
+        weigh = lambda n, total: (np.maximum(n - CLASS_DISCOUNT, 0) / max(total, 1) / shared).astype(np.float32)
+        return cls(keys, weigh(toxic, totals[0]), weigh(ordinary, totals[1]))
+
+    def refine(self, keys: np.ndarray, ratio: np.ndarray) -> np.ndarray:
+        """Likelihood ratios of the keys, given those to back off to."""
+        at, known = find(self.keys, keys)
+        out = ratio.copy()
+        out[known] = (self.toxic[at[known]] + ratio[known]) / (self.ordinary[at[known]] + 1)
+        return out
+
+
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratios, toxic to ordinary: of each known n-gram, and of an
-    unknown byte after each known context."""
+    """Spelling as log-likelihood ratios, toxic to ordinary, of each known n-gram
+    and of an unknown byte after each known context; and counts of words and pairs."""
 
     grams: np.ndarray
     gram_ratio: np.ndarray
     contexts: np.ndarray
     context_ratio: np.ndarray
+    words: ClassCounts
+    pairs: ClassCounts
     slope: float = 1.0
     offset: float = 0.0
 
     @classmethod
-    def fit(cls, grams: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> ToxicityModel:
+    def fit(cls, grams: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray, words: ClassCounts, pairs: ClassCounts) -> ToxicityModel:
         """From sorted distinct n-grams and their counts in each class."""
         contexts, context = np.unique(grams >> np.uint64(8), return_inverse=True)
         shared, likelihoods, weights = backoff(grams, ORDER - 1), [], []
@@ -91,25 +134,27 @@ class ToxicityModel:
             weight = 1 - np.bincount(context, weights=own, minlength=len(contexts))
             likelihoods.append(own + weight[context] * shared)
             weights.append(weight)
-        return cls(grams, cls.evidence(*likelihoods), contexts, cls.evidence(*weights))
+        gram_ratio, context_ratio = (np.log(t / o).astype(np.float32) for t, o in (likelihoods, weights))
+        return cls(grams, gram_ratio, contexts, context_ratio, words, pairs)
 
-    @staticmethod
-    def evidence(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-        """The log-ratio as far as it goes beyond the tolerance."""
-        ratio = np.log(toxic / ordinary)
-        return (np.sign(ratio) * np.maximum(np.abs(ratio) - TOLERANCE, 0)).astype(np.float32)
-
-    def ratios(self, texts: pa.Array) -> np.ndarray:
-        """Toxic less ordinary log-likelihood per word of each text."""
-        words = split_words(pc.ascii_lower(pc.fill_null(texts, "")))
-        codes, word = word_windows(words.vocabulary)
+    def spelling(self, vocabulary: pa.Array) -> np.ndarray:
+        """The likelihood ratio of each word by a typical byte of it."""
+        codes, word = word_windows(vocabulary)
         at, known = find(self.grams, codes)
         value = np.zeros(len(codes))
         value[known] = self.gram_ratio[at[known]]
         at, near = find(self.contexts, codes[~known] >> np.uint64(8))
         value[np.flatnonzero(~known)[near]] = self.context_ratio[at[near]]
-        by_word = np.bincount(word, weights=value, minlength=len(words.vocabulary))
-        return np.bincount(words.row, weights=by_word[words.id], minlength=len(texts)) / np.maximum(words.counts, 1)
+        size = len(vocabulary)
+        return np.exp(np.bincount(word, weights=value, minlength=size) / np.maximum(np.bincount(word, minlength=size), 1))
+
+    def ratios(self, texts: pa.Array) -> np.ndarray:
+        """Toxic less ordinary log-likelihood of each text, by the root of its length."""
+        words = split_words(pc.ascii_lower(pc.fill_null(texts, "")))
+        own, pairs = word_keys(words)
+        ratio = self.pairs.refine(pairs, self.words.refine(own, self.spelling(words.vocabulary))[words.id])
+        evidence = np.bincount(words.row, weights=np.log1p(TOXIC_SHARE * (ratio - 1)), minlength=len(texts))
+        return evidence / np.sqrt(np.maximum(words.counts, 1))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.ratios(texts) + self.offset, -50, 50)))
@@ -144,22 +189,46 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS)
         .checkpoint()
     )
 
+    def texts_with(row, key):
+        """The distinct keys and the number of texts that hold each."""
+        keys, at = np.unique(key, return_inverse=True)
+        return keys, np.bincount(np.unique(row * max(len(keys), 1) + at) % max(len(keys), 1), minlength=len(keys))
+
     def count(batches):
         for batch in batches:
             for toxic in (0, 1):
                 words = split_words(pc.ascii_lower(batch.filter(pc.equal(batch.column("toxic"), toxic)).column("text")))
+                own, pairs = word_keys(words)
                 codes, word = word_windows(words.vocabulary)
+                ids, texts = texts_with(words.row, words.id)
                 grams, where = np.unique(codes, return_inverse=True)
-                n = np.bincount(where, weights=np.bincount(words.id, minlength=len(words.vocabulary))[word], minlength=len(grams)).astype(np.int64)
-                zero = np.zeros(len(n), np.int64)
-                yield pa.RecordBatch.from_pydict({"gram": grams.astype(np.int64), "toxic": n if toxic else zero, "ordinary": zero if toxic else n})
+                spelled = grams, np.bincount(where, weights=texts[word], minlength=len(grams)).astype(np.int64)
+                for kind, (keys, n) in {SPELLING: spelled, WORD: (own[ids], texts), PAIR: texts_with(words.row, pairs)}.items():
+                    zero = np.zeros(len(n), np.int64)
+                    yield pa.RecordBatch.from_pydict(
+                        {"kind": np.full(len(n), kind, np.int32), "key": keys.view(np.int64), "toxic": n if toxic else zero, "ordinary": zero if toxic else n}
+                    )
 
     counts = (
-        sample.where("not tuning").mapInArrow(count, "gram long, toxic long, ordinary long").groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-    ).toArrow()
-    counts = counts.sort_by("gram")
-    gram, toxic, ordinary = (counts.column(c).to_numpy() for c in ("gram", "toxic", "ordinary"))
-    model = ToxicityModel.fit(gram.astype(np.uint64), toxic, ordinary)
+        sample.where("not tuning")
+        .mapInArrow(count, "kind int, key long, toxic long, ordinary long")
+        .groupBy("kind", "key")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+        .checkpoint()
+    )
+    freed = F.least("toxic", F.lit(1)) + F.least("ordinary", F.lit(1))
+    totals = {r[0]: tuple(r[1:]) for r in counts.groupBy("kind").agg(F.sum("toxic"), F.sum("ordinary"), F.sum(freed)).collect()}
+
+    def sorted_counts(kind):
+        # Discounts leave nothing of words and pairs that each class has in one text at most.
+        speaking = F.lit(kind == SPELLING) | (F.greatest("toxic", "ordinary") > CLASS_DISCOUNT)
+        found = counts.where((F.col("kind") == kind) & speaking).select("key", "toxic", "ordinary").toArrow()
+        key, toxic, ordinary = (found.column(c).to_numpy() for c in ("key", "toxic", "ordinary"))
+        order = np.argsort(key.view(np.uint64))
+        return key.view(np.uint64)[order], toxic[order], ordinary[order]
+
+    words, pairs = (ClassCounts.fit(*sorted_counts(kind), totals.get(kind, (0, 0, 0))) for kind in (WORD, PAIR))
+    model = ToxicityModel.fit(*sorted_counts(SPELLING), words, pairs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches):

@@ -50,6 +50,27 @@ def test_toxic_held_out_texts(spark, docs, no_docs):
     assert toxicity.score_toxicity(no_docs, model).count() == 0
 
 
+def test_toxic_phrases_of_ordinary_words(spark):
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abdegiklmnoprstu", k=6)) for _ in range(300)]
+    first, second = words[:2]
+
+    def sample(toxic):
+        """Both words three times in any text, side by side only in toxic ones."""
+        pieces = [[w] for w in rng.choices(words[2:], k=60)]
+        for _ in range(3):
+            pieces[rng.randrange(60)] = [first, second] if toxic else [second, rng.choice(words[2:]), first]
+        return " ".join(w for piece in pieces for w in piece)
+
+    rows = [(k, sample(k % 8 == 0), int(k % 8 == 0)) for k in range(1200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(df, df.where("doc_id < 800"))
+    found = {r.doc_id: r.score >= toxicity.THRESHOLD for r in toxicity.score_toxicity(df, model).collect()}
+    held_out = [(found[k], toxic) for k, _, toxic in rows if k >= 800]
+    assert sum(f for f, toxic in held_out if toxic) >= 45
+    assert sum(f for f, toxic in held_out if not toxic) <= 7
+
+
 def test_no_labels_give_no_verdict(spark, docs):
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert {r.score for r in toxicity.score_toxicity(docs, model).collect()} == {0.5}
