@@ -14,6 +14,10 @@ and joins everything that crosses documents.
     repetition     quality rules on repeated words and lines
     token_files    token ids as fixed-length sequences in Arrow files
     language_id    the language of each document
+    whitening      uncorrelated components of embedding vectors
+    lexical_search the documents that match a query text best
+    url_rules      pages allowed or blocked by host and path
 
-`components` (connected components), `trie` and `batches` are shared helpers.
+`components` (connected components), `trie`, `bidiagonal` (singular values) and
+`batches` are helpers.
 """
