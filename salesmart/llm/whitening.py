@@ -99,15 +99,14 @@ def triangle(x: DataFrame, model: Whitening) -> np.ndarray:
         r = stacked(model.centred(matrix_of(b.column("x"))) for b in batches if len(b))
         yield pa.RecordBatch.from_pydict({"r": pa.array([r.ravel()], pa.list_(pa.float64()))})
 
-    def merge(table: pa.Table) -> pa.Table:
+    def merge(key: tuple, table: pa.Table) -> pa.Table:
         r = stacked(part.values.to_numpy().reshape(-1, size) for part in table.column("r"))
-        return pa.table({"r": pa.array([r.ravel()], pa.list_(pa.float64()))})
+        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "r": pa.array([r.ravel()], pa.list_(pa.float64()))})
 
-    parts, left = x.mapInArrow(reduce_part, "r array<double>").withColumn("part", F.spark_partition_id()), x.rdd.getNumPartitions()
+    parts, left = x.mapInArrow(reduce_part, "r array<double>").select(F.spark_partition_id().alias("part"), "r"), x.rdd.getNumPartitions()
     while left > 1:
         left = -(-left // FAN_IN)
-        group = F.pmod("part", F.lit(left)).alias("part")
-        parts = parts.groupBy(group).applyInArrow(lambda key, table: merge(table).append_column("part", pa.array([key[0].as_py()], pa.int32())), "r array<double>, part int")
+        parts = parts.select(F.pmod("part", F.lit(left)).alias("part"), "r").groupBy("part").applyInArrow(merge, "part int, r array<double>")
     return np.array(parts.first()["r"]).reshape(-1, size)
 
 

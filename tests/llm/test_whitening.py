@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from salesmart.llm import whitening
 from salesmart.llm.bidiagonal import leading_directions
 from salesmart.llm.whitening import fit_whitening, whiten
 
@@ -30,7 +31,8 @@ def frame(spark, vectors):
     return spark.createDataFrame([(k, v, 0.5) for k, v in enumerate(vectors)], "vec_id long, embedding array<float>, x double").repartition(20)
 
 
-def test_rows_equal_an_eigendecomposition(spark, vectors):
+def test_rows_equal_an_eigendecomposition(spark, vectors, monkeypatch):
+    monkeypatch.setattr(whitening, "FAN_IN", 2)  # several rounds of merging
     odd = [None, [1.0, None, 1.0, 1.0, 1.0, 1.0], [1.0, NAN, 1.0, 1.0, 1.0, 1.0], [float("inf")] * 6, [], [1.0, 2.0]]
     df = frame(spark, vectors + odd)
     model = fit_whitening(df, components=4)
