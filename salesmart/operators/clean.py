@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from salesmart.operators.joins import MANIFEST_BROADCAST_ROWS, broadcast_if_small
 from salesmart.schemas import DEFAULT_STATUS, ROW_ID_COLUMNS
 
+# Words of 64 bits in the bitmap of repeated keys: 64 million bits in some 30 MB.
+BITMAP_WORDS = 1 << 20
+
 
 def header_flags(files: DataFrame) -> DataFrame:
     """Per manifest file: whether its header has `uniq_id` and `status` columns."""
@@ -49,31 +52,45 @@ def repeated_keys(rows: DataFrame, key: str = "uniq_id", file_col: str = "file_n
     return source.groupBy(file_col, key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
 
 
+def key_bit(file_col: str, key: str) -> Column:
+    """The bit that a (file, key) pair sets in the bitmap of repeated keys."""
+    return F.xxhash64(F.col(file_col), F.col(key)).bitwiseAND(64 * BITMAP_WORDS - 1)
+
+
+def repeated_bitmap(repeated: DataFrame, key: str, file_col: str) -> DataFrame:
+    """A bitmap of hashed (file, key) pairs as rows of 64 bits: `_word` and `_bits`.
+    Words without a bit are absent, so it has BITMAP_WORDS rows at most."""
+    bit = key_bit(file_col, key)
+    word = F.shiftright(bit, 6).alias("_word")
+    bits = repeated.select(word, bit.bitwiseAND(63).cast("int").alias("_bit"))
+    return bits.groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+
+
 def drop_repeated_keys(rows: DataFrame, key: str = "uniq_id", file_col: str = "file_name", applies: Column | None = None) -> DataFrame:
     """Remove every row whose key repeats within its file, the first copy included.
 
     Two NULL keys in a file count as a repeat, so both go; a lone NULL stays.
     Repeats in different files are kept.  Rows where `applies` is false
-    (files without the key column) are never dropped.  Implemented as a
-    null-safe anti-join against the repeated keys: the big side is joined,
-    not windowed, so a hot key can be split by adaptive skew handling.
+    (files without the key column) are never dropped.
+
+    Few keys repeat, so few rows need comparing.  A broadcast bitmap of hashed
+    repeated keys, of bounded size, tells which rows may match; all others pass
+    without a shuffle.  Only the candidates, a few of them by hash collision, go
+    through an exact null-safe anti-join, where adaptive execution can split a
+    hot key.
     """
-    dup = repeated_keys(rows, key, file_col, applies).select(
-        F.col(file_col).alias("_dup_file"), F.col(key).alias("_dup_key")
-    )
-    own_key = F.col(key)
-    if applies is not None:
-        # The rows of a file without the key column would all meet in one NULL key;
-        # they are spread by their row ids instead and match nothing.
-        row_ids = [c for c in ROW_ID_COLUMNS if c in rows.columns]
-        own_key = F.when(applies, own_key).otherwise(F.xxhash64(*row_ids).cast(rows.schema[key].dataType))
-    cond = (F.col(file_col) == F.col("_dup_file")) & own_key.eqNullSafe(F.col("_dup_key"))
+    repeated = repeated_keys(rows, key, file_col, applies).select(file_col, key)
+    bit = key_bit(file_col, key)
+    marked = rows.join(F.broadcast(repeated_bitmap(repeated, key, file_col)), F.shiftright(bit, 6) == F.col("_word"), "left")
+    candidate = F.coalesce(F.getbit("_bits", bit.bitwiseAND(63).cast("int")), F.lit(0)) == 1
     if applies is not None:
-        # Referencing the flag (which comes with the file selection) keeps the
-        # optimizer from pushing this anti-join below that selection, so only
-        # the selected files' rows are shuffled.
-        cond = cond & applies
-    return rows.join(dup, cond, "left_anti")
+        candidate = candidate & applies
+    dup = repeated.select(F.col(file_col).alias("_dup_file"), F.col(key).alias("_dup_key"))
+    # Referencing the bitmap keeps the optimizer from pushing the anti-join below the
+    # join that marks candidates, which would shuffle every row again.
+    same = (F.col(file_col) == F.col("_dup_file")) & F.col(key).eqNullSafe(F.col("_dup_key")) & F.col("_bits").isNotNull()
+    compared = marked.where(candidate).join(dup, same, "left_anti")
+    return marked.where(~candidate).unionByName(compared).drop("_word", "_bits")
 
 
 def drop_technical_columns(df: DataFrame) -> DataFrame:

@@ -40,19 +40,23 @@ def test_reports_read_only_the_columns_they_use(spark):
     assert scans and all("city_name" not in s and "item_name" not in s for s in scans)
 
 
-def test_only_the_selected_files_rows_reach_the_dedup_shuffle(spark):
+def test_only_rows_that_may_repeat_are_shuffled(spark):
     from salesmart.plans.staging import cleaned_increment
 
     orders = cleaned_increment(Landing.open(spark, data_dir("sf0.001")), "2023-04-15").orders
     lines = plan(orders).splitlines()
     anti = next(i for i, line in enumerate(lines) if "LeftAnti" in line)
     exchange = next(i for i in range(anti + 1, len(lines)) if "Exchange" in lines[i])
-    under = next(line for line in lines[exchange + 1 :] if "Join" in line or "FileScan" in line)
-    assert "BroadcastHashJoin" in under and "Inner" in under
+    under = [line for line in lines[exchange + 1 :] if "Project" not in line]
+    assert "Filter" in under[0] and "getbit(_bits" in under[0]
+    assert "BroadcastHashJoin" in under[1] and "LeftOuter" in under[1]
+    # Below the bitmap's join, only the selected files' rows are left.
+    assert "BroadcastHashJoin" in under[2] and "Inner" in under[2]
 
 
 def test_new_customers_are_aggregated_before_the_dimension_join(spark):
     text = plan(dimensions.run_new_customers(spark, data_dir("sf0.001"), "2023-04-15"))
     lines = text.splitlines()
     join = next(i for i, line in enumerate(lines) if "Join" in line and "customer_id" in line)
-    assert "HashAggregate" in lines[join + 1] and "max(city_id" in lines[join + 1]
+    below = next(line for line in lines[join + 1 :] if "Sort" not in line and "Exchange" not in line)
+    assert "HashAggregate" in below and "max(city_id" in below

@@ -2,12 +2,13 @@
 
 import datetime as dt
 from collections import Counter
+from unittest import mock
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from salesmart.operators.clean import drop_repeated_keys
+from salesmart.operators import clean
 from salesmart.plans.activity import sessionize_activity
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
@@ -19,8 +20,8 @@ rows_strategy = st.lists(
 
 
 @SETTINGS
-@given(rows=rows_strategy, partitions=st.integers(min_value=1, max_value=5))
-def test_repeated_keys_match_brute_force(spark, rows, partitions):
+@given(rows=rows_strategy, partitions=st.integers(min_value=1, max_value=5), words=st.sampled_from([1, clean.BITMAP_WORDS]))
+def test_repeated_keys_match_brute_force(spark, rows, partitions, words):
     data = [(i, f, k, applies) for i, (f, k, applies) in enumerate(rows)]
     # A file either has the key column or not: take the first row's flag.
     has_key = {}
@@ -28,7 +29,8 @@ def test_repeated_keys_match_brute_force(spark, rows, partitions):
         has_key.setdefault(f, applies)
     data = [(i, f, k if has_key[f] else None, has_key[f]) for i, f, k, _ in data]
     df = spark.createDataFrame(data, "id int, file_name string, uniq_id string, has_key boolean").repartition(partitions)
-    got = sorted(r.id for r in drop_repeated_keys(df, applies=F.col("has_key")).collect())
+    with mock.patch.object(clean, "BITMAP_WORDS", words):  # with one word, other keys share the bits
+        got = sorted(r.id for r in clean.drop_repeated_keys(df, applies=F.col("has_key")).collect())
     counts = Counter((f, k) for _, f, k, applies in data if applies)
     want = sorted(i for i, f, k, applies in data if not applies or counts[(f, k)] == 1)
     assert got == want
