@@ -8,10 +8,13 @@ that each carry the header, so that several tasks read it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.sources.csv_feed import read_feed_csv
+from salesmart.schemas import ACTIVITY, FEEDS, ORDERS, RESEARCH
+from salesmart.sources.csv_feed import read_feed_csv, split_feed_csv
 from salesmart.sources.landing import MANIFEST, Landing
 
 
@@ -39,3 +42,13 @@ class CsvLanding(Landing):
         return read_feed_csv(
             self.manifest.sparkSession, self.folder, chosen, feed, self.manifest_rows(), multi_line=self.multi_line
         )
+
+    def set_unreadable_aside(self, quarantine: str) -> Landing:
+        """Write the unreadable lines of all feeds to the Parquet table `quarantine`,
+        with file and reason, and return a landing of the readable ones.  The table
+        is written anew, so that a rerun lists no line twice."""
+        spark, bound = self.manifest.sparkSession, self.manifest_rows()
+        split = {f: split_feed_csv(spark, self.folder, self.files(f), f, bound, multi_line=self.multi_line) for f in FEEDS}
+        unreadable = [bad.withColumn("feed", F.lit(feed)) for feed, (_, bad) in split.items()]
+        reduce(DataFrame.unionByName, unreadable).write.mode("overwrite").partitionBy("feed").parquet(quarantine)
+        return Landing(self.manifest, *[split[f][0] for f in (ORDERS, ACTIVITY, RESEARCH)])

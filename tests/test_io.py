@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from salesmart.jobs import bootstrap, load_day, named_sales
 from salesmart.schemas import ORDERS, RESEARCH
-from salesmart.sources.csv_feed import read_feed_csv
+from salesmart.sources.csv_feed import bind_by_header, read_feed_csv
 from salesmart.sources.csv_landing import CsvLanding
 from salesmart.sources.jdbc import round_trip
 from salesmart.streaming.activity_hourly import hourly_totals, start_activity_hourly_stream
 from salesmart.streaming.increments import start_increments_stream, streamed_days_sales
+from salesmart.streaming.source import landed_files_stream
 from salesmart.warehouse import Warehouse
 from tests.landing_builder import INCREMENT_ACTIVITY, INCREMENT_ORDERS, INCREMENT_RESEARCH, REPORT_DATE, golden
 
@@ -71,8 +72,64 @@ def test_whole_numbers_written_with_an_empty_fraction_and_row_ids_in_research(sp
 
     row = read("r.csv").first()
     assert (row.category_id, row.geo_id, row.sales_qty, row.sales_amt) == (3, None, 2, 500)
-    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
-        read("bad.csv").collect()
+    write(root, "long.csv", ",".join(header) + "\n1,x,2023-02-18,3,1,2,500,,more\n")
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            assert read("r.csv").first() == row
+            with pytest.raises(Exception, match="sales_qty is no int in a line of bad.csv: 2.5"):
+                read("bad.csv").collect()
+            with pytest.raises(Exception, match="more fields than the header has in a line of long.csv"):
+                read("long.csv").select("geo_id").collect()
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_unreadable_lines_are_set_aside_with_file_and_reason(spark, scratch):
+    root = tempfile.mkdtemp(prefix="csv-")
+    header = ["date_id", "category_id", "geo_id", "sales_qty", "sales_amt"]
+    # Made-up research lines: sound, short, empty, and spoiled in several ways.
+    good = ["2023-02-18,3,1,2,500", "2023-02-18,4,1,2", "2023-02-18,NA,,7.0,1,,"]
+    bad = ["2023-02-18,3,1,2.5,500", "2023-02-18,3,1,2.5,500", "soon,x,1,2,3", "2023-02-18,3,1,2,500,x", "2023-02-18,1,1,99999999999,1"]
+    write(root, "r.csv", "\n".join([",".join(header), *good, *bad]) + "\n")
+    write(root, "o.csv", 'item_name,quantity\n"Cup,\nblue",1\n"Cup,\nred",one\n')
+    manifest = [("r.csv", RESEARCH, "snapshot", None, None, header), ("o.csv", ORDERS, "snapshot", None, None, ["item_name", "quantity"])]
+    spark.createDataFrame(manifest, MANIFEST).write.parquet(f"{root}/feed_files.parquet")
+    aside = f"{scratch}/unreadable-{uuid.uuid4().hex}"
+    for _ in range(2):
+        readable = CsvLanding.open(spark, root).set_unreadable_aside(aside)
+    rows = sorted(((r.category_id, r.geo_id, r.sales_qty, r.sales_amt) for r in readable.research.collect()), key=str)
+    assert rows == [(3, 1, 2, 500), (4, 1, 2, None), (None, None, 7, 1)]
+    assert [(r.item_name, r.quantity) for r in readable.orders.collect()] == [("Cup,\nblue", 1)]
+    assert readable.activity.count() == 0
+    got = sorted((tuple(r) for r in spark.read.parquet(aside).select("file_name", "reason", "column_name", "bad_value", "line").collect()), key=str)
+    assert got == sorted(
+        [
+            ("o.csv", "bad_value", "quantity", "one", '"Cup,\nred",one'),
+            ("r.csv", "bad_value", "sales_qty", "2.5", bad[0]),
+            ("r.csv", "bad_value", "sales_qty", "2.5", bad[1]),
+            ("r.csv", "bad_value", "date_id", "soon", bad[2]),
+            ("r.csv", "surplus_field", None, "x", bad[3]),
+            ("r.csv", "bad_value", "sales_qty", "99999999999", bad[4]),
+        ],
+        key=str,
+    )
+
+
+def test_a_stream_reads_a_file_as_a_batch_does(spark, scratch):
+    root = tempfile.mkdtemp(prefix="csv-")
+    header = ["id", "item_name", "quantity"]
+    write(root, "o.csv", ",".join(header) + '\n1,"Cup,\nblue ""XL""\n",1\n2,,NA\n3,"",4\n')
+    files = spark.createDataFrame([("o.csv", ORDERS, "increment", None, None, header)], MANIFEST)
+    seen = []
+
+    def keep(batch, _):
+        seen.extend(bind_by_header(batch, files, ORDERS).collect())
+
+    stream = landed_files_stream(spark, f"{root}/*.csv", root, 5)
+    stream.writeStream.foreachBatch(keep).option("checkpointLocation", f"{scratch}/{uuid.uuid4().hex}").trigger(availableNow=True).start().awaitTermination()
+    want = read_feed_csv(spark, root, files, ORDERS, multi_line=True).collect()
+    assert sorted(seen) == sorted(want) and [r.item_name for r in sorted(want)] == ['Cup,\nblue "XL"\n', None, None]
 
 
 def test_warehouse_loads_from_csv_files(spark, scratch):
