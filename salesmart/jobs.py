@@ -24,6 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -172,19 +173,22 @@ def stage_batch(landing: Landing, wh: Warehouse, report_date: dt.date | str, qua
     return concurrently({f"{STAGE}.{feed}": stage(feed) for feed in FEEDS})
 
 
+def extend_calendar(wh: Warehouse, batch: Feeds) -> int:
+    """Add the calendar days of newly staged rows."""
+    return wh.append(f"{MART}.d_calendar", new_calendar_days(batch, wh.read(f"{MART}.d_calendar")))
+
+
+def member_steps(wh: Warehouse, batch: Feeds) -> dict[str, Callable[[], int]]:
+    """The steps that add the customers and items of newly staged rows."""
+    return {
+        f"{MART}.d_customer": lambda: wh.append(f"{MART}.d_customer", new_customers(batch.orders, wh.read(f"{MART}.d_customer"))),
+        f"{MART}.d_item": lambda: wh.append(f"{MART}.d_item", new_items(batch.orders, wh.read(f"{MART}.d_item"))),
+    }
+
+
 def extend_dimensions(wh: Warehouse, batch: Feeds) -> dict[str, int]:
     """Add the calendar days, customers and items of newly staged rows."""
-    return concurrently(
-        {
-            f"{MART}.d_calendar": lambda: wh.append(
-                f"{MART}.d_calendar", new_calendar_days(batch, wh.read(f"{MART}.d_calendar"))
-            ),
-            f"{MART}.d_customer": lambda: wh.append(
-                f"{MART}.d_customer", new_customers(batch.orders, wh.read(f"{MART}.d_customer"))
-            ),
-            f"{MART}.d_item": lambda: wh.append(f"{MART}.d_item", new_items(batch.orders, wh.read(f"{MART}.d_item"))),
-        }
-    )
+    return concurrently({f"{MART}.d_calendar": lambda: extend_calendar(wh, batch), **member_steps(wh, batch)})
 
 
 def require_sound_facts(fact: DataFrame, key: list[str], date_ids: list[int]) -> None:
@@ -197,20 +201,14 @@ def require_sound_facts(fact: DataFrame, key: list[str], date_ids: list[int]) ->
         raise ValueError(f"fact rows outside their day or with a repeated key: {bad}")
 
 
-def publish_facts(wh: Warehouse, day: dt.date | str, loaded_by: dt.date | None = None) -> dict[str, int]:
-    """Recompute both facts of `day` over all staged rows and replace its partitions.
-
-    `loaded_by` leaves out batches of later report dates.  Both facts are
-    computed, checkpointed and checked before either is written, so a failure
-    (a zero quantity, say) changes neither.  A day the calendar lacks has nothing
-    to write.
-    """
-    d = as_date(day)
+def checked_facts(wh: Warehouse, day: dt.date, loaded_by: dt.date | None = None) -> dict[int, dict[str, DataFrame]]:
+    """Both facts of a day, recomputed over all staged rows, checkpointed and checked,
+    by calendar id.  A day the calendar lacks has none."""
     calendar = wh.read(f"{MART}.d_calendar")
-    keys = [r.date_id for r in calendar.where(F.to_date("fact_date") == day_literal(d)).select("date_id").collect()]
+    keys = [r.date_id for r in calendar.where(F.to_date("fact_date") == day_literal(day)).select("date_id").collect()]
     if not keys:
-        return {t: 0 for t in FACTS}
-    staged = wh.staged(loaded_by=loaded_by, days=[d])
+        return {}
+    staged = wh.staged(loaded_by=loaded_by, days=[day])
 
     def checked_fact(fact: DataFrame, key: list[str]) -> Callable[[], DataFrame]:
         def run() -> DataFrame:
@@ -222,27 +220,33 @@ def publish_facts(wh: Warehouse, day: dt.date | str, loaded_by: dt.date | None =
 
     checked = concurrently(
         {
-            "sales": checked_fact(sales_for_day(staged.orders, calendar, d), SALES_KEY),
-            "clicks": checked_fact(activity_for_day(staged.activity, calendar, d), CLICKS_KEY),
+            f"{MART}.f_activity": checked_fact(activity_for_day(staged.activity, calendar, day), CLICKS_KEY),
+            f"{MART}.f_daily_sales": checked_fact(sales_for_day(staged.orders, calendar, day), SALES_KEY),
         }
     )
+    return {key: {table: rows.where(F.col("date_id") == key) for table, rows in checked.items()} for key in keys}
+
+
+def replace_facts(wh: Warehouse, facts: dict[int, dict[str, DataFrame]]) -> dict[str, int]:
+    """Replace the rows of these calendar ids in both facts; returns the rows written."""
     written = {t: 0 for t in FACTS}
-    for key in keys:
-        counts = concurrently(
-            {
-                f"{MART}.f_activity": lambda: wh.replace_partition(
-                    f"{MART}.f_activity", key, checked["clicks"].where(F.col("date_id") == key)
-                ),
-                f"{MART}.f_daily_sales": lambda: wh.replace_partition(
-                    f"{MART}.f_daily_sales", key, checked["sales"].where(F.col("date_id") == key)
-                ),
-            }
-        )
-        for table, n in counts.items():
+    for key, tables in facts.items():
+        for table, n in concurrently({t: partial(wh.replace_partition, t, key, rows) for t, rows in tables.items()}).items():
             written[table] += n
     return written
 
 
+def publish_facts(wh: Warehouse, day: dt.date | str, loaded_by: dt.date | None = None) -> dict[str, int]:
+    """Recompute both facts of `day` over all staged rows and replace its partitions.
+
+    `loaded_by` leaves out batches of later report dates.  Both facts are
+    computed, checkpointed and checked before either is written, so a failure
+    (a zero quantity, say) changes neither.  A day the calendar lacks has nothing
+    to write.
+    """
+    return replace_facts(wh, checked_facts(wh, as_date(day), loaded_by))
+
+
 def yesterday() -> dt.date:
     return dt.date.today() - dt.timedelta(days=1)
 
@@ -265,28 +269,32 @@ def load_day(
     if not checked:
         require_delivery(landing, INCREMENT, day)
     added = stage_batch(landing, wh, day, quarantine)
+    batch = wh.staged([day.isoformat()])
+    added[f"{MART}.d_calendar"] = extend_calendar(wh, batch)
+    # The facts need the calendar only, so they are computed beside the other
+    # dimensions, and written after them.
     steps = concurrently(
         {
-            "dimensions": lambda: extend_dimensions(wh, wh.staged(day.isoformat())),
-            "files": lambda: staged_per_file(landing, wh, day).select("file_name", "rows_staged").collect(),
+            "files": lambda: sorted(staged_per_file(landing, wh, day).select("file_name", "rows_staged").collect()),
+            "facts": lambda: checked_facts(wh, day, loaded_by=day),
+            **member_steps(wh, batch),
         }
     )
-    files = sorted(steps["files"])
+    files, facts = steps.pop("files"), steps.pop("facts")
     for name, rows in files:
         log.info("staged %s rows of %s", rows, name)
-    added.update(steps["dimensions"])
-    added.update(publish_facts(wh, day, loaded_by=day))
-    wh.record_load(
-        {
-            "report_date": day,
-            "files": [r.asDict() for r in files],
-            "calendar_added": added[f"{MART}.d_calendar"],
-            "customers_added": added[f"{MART}.d_customer"],
-            "items_added": added[f"{MART}.d_item"],
-            "activity_rows": added[f"{MART}.f_activity"],
-            "sales_rows": added[f"{MART}.f_daily_sales"],
-        }
-    )
+    added.update(steps)
+    added.update(replace_facts(wh, facts))
+    audit = {
+        "report_date": day,
+        "files": [r.asDict() for r in files],
+        "calendar_added": added[f"{MART}.d_calendar"],
+        "customers_added": added[f"{MART}.d_customer"],
+        "items_added": added[f"{MART}.d_item"],
+        "activity_rows": added[f"{MART}.f_activity"],
+        "sales_rows": added[f"{MART}.f_daily_sales"],
+    }
+    wh.record_load(audit)
     return counts_frame(wh.spark, added, "rows_added")
 
 
@@ -354,9 +362,9 @@ def staged_per_file(landing: Landing, wh: Warehouse, report_date: dt.date | str)
     """Rows staged per increment file of one report date (0 for header-only files)."""
     day = as_date(report_date)
     parts = []
+    batch = wh.staged([day.isoformat()])
     for feed in FEEDS:
-        staged = wh.read(f"{STAGE}.{feed}").where(F.col(BATCH) == day.isoformat())
-        per_file = staged.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_staged"))
+        per_file = batch.of(feed).groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_staged"))
         files = landing.increment_files(feed, day).select("file_name", "feed")
         parts.append(files.join(per_file, "file_name", "left"))
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -427,7 +435,7 @@ def run_publish_day(
     bootstrap(landing, wh)
     for d in report_dates(start, end):
         stage_batch(landing, wh, d)
-        extend_dimensions(wh, wh.staged(d.isoformat()))
+        extend_dimensions(wh, wh.staged([d.isoformat()]))
     publish_facts(wh, day)
     calendar = wh.read(f"{MART}.d_calendar").where(F.to_date("fact_date") == day_literal(as_date(day)))
     sales = wh.read(f"{MART}.f_daily_sales")

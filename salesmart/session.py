@@ -27,6 +27,13 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def matching_paths(spark: SparkSession, glob: str) -> list[str]:
+    """Files or folders that match a glob, on any storage Spark can read."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(glob)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
+
+
 def concurrently(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
     """Run independent Spark actions from threads, so their jobs share the
     cluster instead of queueing; re-raises the first failure."""

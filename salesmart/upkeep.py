@@ -152,7 +152,7 @@ def run_restate_late_days(spark: SparkSession, landing_dir: str, start: dt.date
 
 def run_mart_daily_overview(spark: SparkSession, landing_dir: str, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Backfill a fresh warehouse over a range and ask its tables by name."""
-    backfilled_warehouse(Landing.open(spark, landing_dir), start, end).register()
+    backfilled_warehouse(Landing.open(spark, landing_dir), start, end)
     return daily_overview(spark)
 
 
