@@ -1,195 +1,248 @@
 """Language-model scores of documents.
 
-The model gives the probability of a text as a sequence of lower-cased words and
-an end.  A word has its discounted count, and the share that the discounts free
-goes to words by their spelling: an n-gram trie over bytes, learned from the
-distinct words, tells how likely a new word is, so names and compounds never seen
-before get a sensible probability too.  Most of that share is spread evenly, as if
-there were as many unknown words as known ones.  Beside the score stands a baseline
-from exact word counts with add-one smoothing.
-
-The vocabulary of all documents is counted, spelled and scored once, as a Spark
-table.  Words frequent enough that only a bounded number can exist are broadcast;
-the others of each document are joined to the vocabulary.  The trie keeps
-n-grams above a fixed share of all bytes, which bounds its size however much text
-it learns from.  Executors fetch it from shared storage and map it into memory.
-
-A null text is empty and has one token, its end.  Repeated rows are each scored.
+The model gives the probability of a text as a sequence of lower-cased words and an
+end, each predicted from the two words before it.  A word's probability after a context
+mixes how often it followed there with its probability after the shorter context; the
+less often a context was seen, the more the shorter one counts.  Single words have their
+relative frequency, and all unknown words form one class, which is as likely as words
+seen once are together.  Probabilities of all words and the unknown class sum to one.
+Beside the score stands a baseline from word counts with add-one smoothing.
+
+All n-grams of the texts to learn from are kept, however rare and however many.  Texts
+are coded once, in slices of bounded size.  For each length of n-gram, every slice sends
+its distinct n-grams to the shard of their context.  There they are counted over all
+slices, become a level of the trie (`trie`), and are looked up for each slice.  The
+number of shards follows the number of words.  Contexts so frequent that they would
+fill a shard are spread over several by the word that follows.
+
+A null text is empty and has one token, its end.  Repeated rows are each scored.  Words
+are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-from functools import lru_cache
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.batches import Words, fold_of, id_and_text, map_texts, split_words
-from salesmart.llm.trie import Trie, build_trie
-from salesmart.session import scratch_folder
+from salesmart.llm.batches import fold_of, id_and_text, map_texts, mix, split_words
+from salesmart.llm.trie import STEP, Level, quantise
 
-ORDER = 6  # bytes in the longest n-grams
-NGRAM_SHARE = 2e-7  # of all bytes, that an n-gram needs to be kept
-FREQUENT = 1e-6  # share of all tokens from which a word is broadcast: a million words at most
-DISCOUNT = 0.75  # taken from each word's count for the spelling model
-EVEN = 0.9  # part of the freed share that is spread evenly
-LONGEST = 64  # bytes in a broadcast word
-END = "\n"  # stands for the end of a text; no word holds a line break
-SLICE = 16 << 20
+ORDER = 3  # words in the longest n-grams
+WEIGHT = {2: 100.0, 3: 20.0}  # of the shorter context, in occurrences
+SLICE = 8 << 20  # bytes of text coded together
+SHARD = 2_000_000  # tokens whose n-grams one task holds
+END = "\n"  # stands for the end of a text, and before its first word; no word holds a line break
 
+PIECE = "shard long, slice long, place binary, context binary, word binary, n binary, low binary, seen binary"
+ANSWER = "slice long, gram int, place binary, id binary, n binary, log_p binary, tokens long, distinct long, once long"
 
-def tokens(texts: pa.Array) -> Words:
-    """Lower-cased words and the end of each text."""
-    words = split_words(pc.ascii_lower(pc.fill_null(texts, "")))
-    rows, end = len(texts), len(words.vocabulary)
-    return Words(
-        np.concatenate([words.row, np.arange(rows)]),
-        np.concatenate([words.id, np.full(rows, end)]),
-        pa.concat_arrays([words.vocabulary, pa.array([END], words.vocabulary.type)]),
-        words.counts + 1,
-    )
 
+def pack(array: np.ndarray) -> bytes:
+    """An array as bytes, compressed plane by plane: most high bytes are equal."""
+    planes = np.ascontiguousarray(array.view(np.uint8).reshape(len(array), -1).T) if len(array) else np.empty(0, np.uint8)
+    return planes.nbytes.to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """(text, learn) rows to the vocabulary: word and n, its count in the texts
-    to learn from, 0 for words of other texts only."""
 
-    def prepare():
-        def work(batch):
-            words = tokens(batch.column("text"))
-            learn = batch.column("learn").to_numpy(zero_copy_only=False)[words.row]
-            n = np.bincount(words.id, weights=learn, minlength=len(words.vocabulary)).astype(np.int64)
-            return pa.RecordBatch.from_arrays([words.vocabulary, pa.array(n)], ["word", "n"])
-
-        return work
-
-    return map_texts(docs, prepare, "word string, n long", max_bytes=SLICE).groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def spelled(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of ` word ` for each word, and where each begins."""
-    sizes = pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64) + 2
-    data = np.frombuffer(b"".join([b" %b " % w for w in words.cast(pa.binary()).to_pylist()]), np.uint8)
-    return data, np.cumsum(sizes) - sizes
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], decompressed_size=size, codec="zstd", asbytes=True), np.uint8) if size else np.empty(0, np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def learn_spelling(vocabulary: DataFrame, path: str) -> None:
-    """Write the trie of all n-grams in the distinct words learned from."""
+def code_texts(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, learn) rows to one row per slice: its documents, which of them to
+    learn from, how many tokens each has, the tokens, and the hash of each distinct word,
+    the end last."""
 
-    def count(batches):
-        for batch in batches:
-            data, begin = spelled(batch.column("word"))
-            start = np.repeat(begin, np.diff(np.append(begin, len(data))))
-            place, codes = np.arange(len(data)), np.zeros(len(data), np.uint64)
-            for k in range(ORDER):
-                shifted = np.concatenate([np.zeros(k, np.uint8), data[: len(data) - k]])
-                codes = codes | shifted.astype(np.uint64) << np.uint64(8 * k)
-                inside = (place - k >= start) & (place > start)
-                grams, n = np.unique(codes[inside], return_counts=True)
-                yield pa.RecordBatch.from_pydict({"k": np.full(len(grams), k, np.int32), "gram": grams.astype(np.int64), "n": n})
-
-    counts = vocabulary.where("n > 0").mapInArrow(count, "k int, gram long, n long").groupBy("k", "gram").agg(F.sum("n").alias("n")).checkpoint()
-    total = counts.where("k = 0").agg(F.sum("n")).first()[0] or 0
-    kept = counts.where(F.col("n") >= max(1, total * NGRAM_SHARE)).toArrow().sort_by("gram")
-    level, gram, n = (kept.column(c).to_numpy() for c in ("k", "gram", "n"))
-    build_trie(path, [(gram[level == k].astype(np.uint64), n[level == k]) for k in range(ORDER)])
-
-
-@lru_cache(maxsize=2)
-def open_trie(name: str) -> Trie:
-    return Trie(SparkFiles.get(name))
-
-
-def score_vocabulary(vocabulary: DataFrame, trie: str, total: int, distinct: int) -> DataFrame:
-    """Add `log_p`, the decimal log-probability of each word."""
-    freed = DISCOUNT * distinct / total if total else 1.0
+    def prepare():
+        def work(batch):
+            words, rows = split_words(pc.ascii_lower(pc.fill_null(batch.column("text"), ""))), len(batch)
+            order = np.argsort(np.concatenate([words.row, np.arange(rows)]), kind="stable")
+            token = np.concatenate([words.id, np.full(rows, len(words.vocabulary))])[order].astype(np.int32)
+            hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in [*words.vocabulary.cast(pa.binary()).to_pylist(), END.encode()]], np.uint64)
+            ids = batch.column("doc_id")
+            one = lambda value: pa.array([value], pa.binary())
+            learn = batch.column("learn").to_numpy(zero_copy_only=False)
+            return pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays(pa.array([0, rows], pa.int32()), ids), one(pack(learn)), one(pack(words.counts + 1)), one(pack(token)), one(pack(hashes.view(np.int64)))],
+                ["doc_ids", "learn", "sizes", "tokens", "hashes"],
+            )
 
-    def run(batches):
-        for batch in batches:
-            data, begin = spelled(batch.column("word"))
-            logs = open_trie(trie).log_probabilities(data, np.repeat(begin, np.diff(np.append(begin, len(data)))))
-            logs[begin] = 0  # the space before a word is given
-            new = (1 - EVEN) * 10 ** (np.add.reduceat(logs, begin) if len(begin) else logs) + EVEN / (distinct + 1)
-            own = np.maximum(batch.column("n").to_numpy() - DISCOUNT, 0) / max(total, 1)
-            yield batch.append_column("log_p", pa.array(np.log10(own + freed * new)))
+        return work
 
-    return vocabulary.mapInArrow(run, "word string, n long, log_p double")
+    schema = f"doc_ids array<{dict(docs.dtypes)['doc_id']}>, learn binary, sizes binary, tokens binary, hashes binary"
+    return map_texts(docs, prepare, schema, max_bytes=SLICE).withColumn("slice", F.monotonically_increasing_id())
+
+
+class Slice:
+    """The tokens of some documents and what is known of their n-grams."""
+
+    def __init__(self, row: dict, answers: pa.Table, totals: tuple[int, int, int]):
+        self.sizes, self.token = unpack(row["sizes"], np.int64), unpack(row["tokens"], np.int32).astype(np.int64)
+        self.hashes = unpack(row["hashes"], np.int64)
+        self.learn = np.repeat(unpack(row["learn"], np.bool_), self.sizes)
+        self.first = np.zeros(len(self.token), bool)
+        self.first[np.cumsum(self.sizes) - self.sizes] = True
+        self.answers, self.totals = answers, totals
+        # Of the longest n-grams so far: which one ends at each token, and for each
+        # distinct one its id, its count in the texts to learn from and log-probability.
+        self.gram, self.id, self.n = self.token, *self.known(1, len(self.hashes))[:2]
+        self.word_id, self.word_n = self.id, self.n
+        tokens, _, once = totals
+        self.log_p = np.log10(np.where(self.n > 0, self.n, max(once, 1)) / (tokens + max(once, 1)))
+
+    def known(self, order: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids, n, log_p = np.full(size, -1), np.zeros(size, np.int64), np.full(size, np.nan)
+        for row in self.answers.filter(pc.equal(self.answers.column("gram"), order)).to_pylist():
+            place = unpack(row["place"], np.int32)
+            log_p[place] = unpack(row["log_p"], np.float32)
+            ids[place], n[place] = unpack(row["id"], np.int64), unpack(row["n"], np.int64)
+        return ids, n, log_p
+
+    def longer(self, order: int) -> dict[str, np.ndarray]:
+        """The distinct n-grams of the next order, with their context and last word."""
+        before = np.concatenate([[0], self.gram[:-1]])
+        before[self.first] = len(self.hashes) - 1 if order == 2 else -1
+        held = np.flatnonzero(before >= 0)
+        codes, at, gram = np.unique(before[held] * len(self.hashes) + self.token[held], return_index=True, return_inverse=True)
+        context, word = codes // len(self.hashes), codes % len(self.hashes)
+        return {"held": held, "gram": gram, "context": self.id[context], "seen": self.n[context], "word": self.word_id[word], "low": self.log_p[self.gram[held[at]]]}
+
+    def grow(self, order: int) -> None:
+        """Go on to the n-grams of the next order, whose answers are there."""
+        new = self.longer(order)
+        ids, n, log_p = self.known(order, len(new["low"]))
+        backed_off = new["low"] + np.log10(WEIGHT[order] / (new["seen"] + WEIGHT[order]))
+        log_p = np.where(np.isnan(log_p), backed_off, log_p)
+        # A text's first words have no longer context and keep what they had.
+        rest = np.setdiff1d(np.arange(len(self.token)), new["held"])
+        gram = np.empty(len(self.token), np.int64)
+        gram[new["held"]], gram[rest] = new["gram"], len(n) + np.arange(len(rest))
+        self.log_p = np.concatenate([log_p, self.log_p[self.gram[rest]]])
+        self.id, self.n, self.gram = np.append(ids, np.full(len(rest), -1)), np.append(n, np.zeros(len(rest), np.int64)), gram
+
+
+def pieces(part: Slice, order: int, shards: int, spread: int) -> dict[str, np.ndarray]:
+    """The n-grams to look up: those whose context and word are known.  Successors of a
+    context seen more than `spread` times go to several shards."""
+    if order == 1:
+        size = len(part.hashes)
+        n = np.bincount(part.token, weights=part.learn, minlength=size).astype(np.int64)
+        none = np.zeros(size, np.int64)
+        return {"place": np.arange(size), "context": none, "word": part.hashes, "n": n, "low": none, "seen": none, "shard": mix(part.hashes) % np.uint64(shards)}
+    new = part.longer(order)
+    n = np.bincount(new["gram"], weights=part.learn[new["held"]], minlength=len(new["low"])).astype(np.int64)
+    at = np.flatnonzero((new["seen"] > 0) & (new["word"] >= 0))
+    found = {"place": at, "n": n[at], "low": quantise(new["low"][at])} | {name: new[name][at] for name in ("context", "word", "seen")}
+    part_of_context = mix(found["word"]) % (found["seen"] // spread + 1).astype(np.uint64)
+    return found | {"shard": mix(mix(found["context"]) + part_of_context) % np.uint64(shards)}
+
+
+KINDS = {"place": np.int32, "context": np.int64, "word": np.int64, "n": np.int32, "low": np.uint16, "seen": np.int64}
+
+
+def send(coded: DataFrame, answers: DataFrame | None, order: int, shards: int, totals: tuple[int, int, int]) -> DataFrame:
+    """Each slice's n-grams of one order, by the shard that counts them."""
+    spread = SHARD // 8
+
+    def split(row: dict, known: pa.Table):
+        part = Slice(row, known, totals)
+        for shorter in range(2, order):
+            part.grow(shorter)
+        found = pieces(part, order, shards, spread)
+        place = np.argsort(found["shard"], kind="stable")
+        names, begin = np.unique(found["shard"][place], return_index=True)
+        columns = {name: [pack(found[name][at].astype(kind)) for at in np.split(place, begin[1:])] for name, kind in KINDS.items()} if len(names) else {name: [] for name in KINDS}
+        return pa.table({"shard": pa.array(names.astype(np.int64)), "slice": pa.array(np.full(len(names), row["slice"]), pa.int64())} | {n: pa.array(c, pa.binary()) for n, c in columns.items()})
+
+    return by_slice(coded, answers, split, PIECE)
+
+
+def by_slice(coded: DataFrame, answers: DataFrame | None, work, schema: str) -> DataFrame:
+    """Apply a function to every slice and the answers it has got so far."""
+    if answers is None:
+        none = pa.table({"gram": pa.array([], pa.int32())})
+
+        def run(batches):
+            for batch in batches:
+                for k in range(len(batch)):
+                    yield from work(batch.slice(k, 1).to_pylist()[0], none).to_batches()
+
+        return coded.mapInArrow(run, schema)
+    return coded.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(lambda own, known: work(own.to_pylist()[0], known), schema)
+
+
+def answer(sent: DataFrame, order: int) -> DataFrame:
+    """Count the n-grams of every shard over all slices, build its level of the trie and
+    look up what each slice sent.  N-grams that no text to learn from holds have no
+    answer.  One more row a shard, without a slice, has its totals."""
+
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        rows = {name: [unpack(v.as_py(), kind) for v in table.column(name)] for name, kind in KINDS.items()}
+        ends = np.cumsum([len(p) for p in rows["place"]])
+        whole = {name: np.concatenate(parts) for name, parts in rows.items()}
+        sort = np.lexsort((whole["word"], whole["context"]))
+        context, word = whole["context"][sort], whole["word"][sort]
+        new = np.concatenate([[True], (context[1:] != context[:-1]) | (word[1:] != word[:-1])])
+        n = np.add.reduceat(whole["n"][sort].astype(np.int64), np.flatnonzero(new))
+        kept, n = np.flatnonzero(new)[n > 0], n[n > 0]
+        low, seen = 10 ** (-STEP * whole["low"][sort][kept]), whole["seen"][sort][kept]
+        weight = WEIGHT.get(order, 1.0)
+        level = Level(context[kept], word[kept], np.log10((n + weight * low) / (seen + weight)) if order > 1 else np.zeros(len(n)))
+        out = []
+        for name, start, end in zip(table.column("slice").to_pylist(), np.append(0, ends[:-1]), ends):
+            found = level.find(whole["context"][start:end], whole["word"][start:end])
+            at = found >= 0
+            ids = found[at] + (key[0].as_py() << 36)
+            log_p = level.log_probabilities(found[at]).astype(np.float32)
+            last = order == ORDER  # nothing follows that needs ids and counts
+            out.append((name, pack(whole["place"][start:end][at]), pack(ids * (not last)), pack(n[found[at]] * (not last)), pack(log_p), 0, 0, 0))
+        out.append((-1, None, None, None, None, int(n.sum()), len(n), int((n == 1).sum())))
+        columns = list(zip(*out))
+        kinds = [pa.int64(), *[pa.binary()] * 4, *[pa.int64()] * 3]
+        arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
+        arrays.insert(1, pa.array([order] * len(out), pa.int32()))
+        return pa.table(arrays, names=[field.split()[0] for field in ANSWER.split(", ")])
+
+    return sent.groupBy("shard").applyInArrow(run, ANSWER)
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Learn from the rows where `learn` holds and score all: doc_id, n_tokens,
     n_known (tokens seen in learning), train_tokens, base_score and score, both
     decimal log-probabilities of the whole text."""
-    context = docs.sparkSession.sparkContext
-    counted = count_words(docs.select(F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))).checkpoint()
-    trie = f"{scratch_folder(docs.sparkSession, 'ngram-trie')}/{uuid.uuid4().hex}.trie"
-    learn_spelling(counted, trie)
-    context.addFile(trie)
-    total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    vocabulary = score_vocabulary(counted, os.path.basename(trie), total, distinct).checkpoint()
-    frequent = context.broadcast(vocabulary.where((F.col("n") > total * FREQUENT) & (F.octet_length("word") <= LONGEST)).toArrow().combine_chunks())
-
-    def prepare():
-        known = frequent.value
-        words_known = pc.unique(known.column("word")) if len(known) else pa.array([], pa.string())
-        n_known, log_p = known.column("n").to_numpy(), known.column("log_p").to_numpy()
-
-        def work(batch):
-            words, rows = tokens(batch.column("text")), len(batch)
-            at = pc.fill_null(pc.index_in(words.vocabulary, value_set=words_known), -1).to_numpy(zero_copy_only=False)[words.id]
-            seen = at >= 0
-            row, at = words.row[seen], at[seen]
-            sums = [np.bincount(row, weights=w, minlength=rows) for w in (np.ones(len(row)), np.log10(n_known[at] + 1.0), log_p[at])]
-            size = len(words.vocabulary)
-            rare, times = np.unique(words.row[~seen] * size + words.id[~seen], return_counts=True)
-            rare_row, none = rare // size, np.zeros(len(rare))
-            key = pc.binary_join_element_wise(END, pa.array(range(rows)).cast(pa.string()), batch.column("text_key").cast(pa.string()), " ")
-            column = lambda own, other: pa.array(np.concatenate([own, other]))
-            return pa.RecordBatch.from_arrays(
-                [
-                    pa.concat_arrays([batch.column(c), batch.column(c).take(pa.array(rare_row))]) if c != "word" else pa.concat_arrays([key, words.vocabulary.take(pa.array(rare % size))])
-                    for c in ("doc_id", "text_key", "word")
-                ]
-                + [column(np.ones(rows, np.int64), np.zeros(len(rare), np.int64)), column(words.counts, np.zeros(len(rare), np.int64)), column(np.zeros(rows, np.int64), times)]
-                + [column(s, none) for s in sums],
-                ["doc_id", "text_key", "word", "copies", "n_tokens", "times", "known", "base", "own"],
-            )
-
-        return work
-
-    parts = map_texts(
-        id_and_text(docs, id_col, text_col, F.xxhash64(text_col).alias("text_key")),
-        prepare,
-        f"doc_id {dict(docs.dtypes)[id_col]}, text_key long, word string, copies long, n_tokens long, times long, known double, base double, own double",
-        max_bytes=SLICE,
-    )
-    rare = F.coalesce("n", F.lit(0))
-    summed = (
-        parts.join(vocabulary.hint("shuffle_hash"), "word", "left")
-        .groupBy("doc_id", "text_key")
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("known") + F.when(rare > 0, F.col("times")).otherwise(0)).alias("n_known"),
-            F.sum(F.col("base") + F.col("times") * F.log10(rare + 1)).alias("base"),
-            F.sum(F.col("own") + F.col("times") * F.coalesce("log_p", F.lit(0.0))).alias("score"),
-        )
-    )
-    each = lambda c: F.col(c) / F.col("copies")
-    return summed.withColumn("_", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
-        "doc_id",
-        each("n_tokens").cast("long").alias("n_tokens"),
-        F.round(each("n_known")).cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (each("base") - each("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
-        each("score").alias("score"),
-    )
+    coded = code_texts(id_and_text(docs, id_col, text_col, F.coalesce(learn, F.lit(False)).alias("learn"))).checkpoint()
+    size = coded.agg(F.sum(F.octet_length("tokens") + F.octet_length("sizes"))).first()[0] or 0
+    shards = int(size // SHARD) + 1  # a packed token takes one to two bytes
+    totals, answers = (0, 0, 0), []
+    for order in range(1, ORDER + 1):
+        known = reduce(DataFrame.union, answers) if answers else None
+        found = answer(send(coded, known, order, shards, totals), order).checkpoint()
+        answers.append(found.where("slice >= 0"))
+        if order == 1:
+            totals = tuple(v or 0 for v in found.agg(F.sum("tokens"), F.sum("distinct"), F.sum("once")).first())
+    tokens, distinct, _ = totals
+
+    def finish(row: dict, known: pa.Table) -> pa.Table:
+        part = Slice(row, known, totals)
+        n = part.word_n[part.token]
+        for order in range(2, ORDER + 1):
+            part.grow(order)
+        begin = np.cumsum(part.sizes) - part.sizes
+        base = np.add.reduceat(np.log10(n + 1.0), begin) - part.sizes * np.log10(tokens + distinct + 1)
+        columns = {"n_tokens": part.sizes, "n_known": np.add.reduceat((n > 0).astype(np.int64), begin), "base_score": base, "score": np.add.reduceat(part.log_p[part.gram], begin)}
+        return pa.table({"doc_id": pa.array(row["doc_ids"], id_type)} | columns)
+
+    id_type = docs.select(F.col(id_col)).limit(0).toArrow().schema.field(0).type
+    schema = f"doc_id {dict(docs.select(F.col(id_col).alias('doc_id')).dtypes)['doc_id']}, n_tokens long, n_known long, base_score double, score double"
+    scored = by_slice(coded, reduce(DataFrame.union, answers), finish, schema)
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def run_lm_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,26 +1,28 @@
-"""A compact n-gram trie over bytes, in one memory-mapped file.
+"""One level of an n-gram trie, in a memory-mapped file.
 
-Level k holds all n-grams of k bytes, sorted so that the successors of a context
-lie side by side.  A level stores the last byte of each n-gram, its smoothed
-log-probability and backoff weight in 16 bits each, and the start of its
-successors in the next level.  Those pointers never fall, so they are kept in
-Elias-Fano form: low bits as they are, high bits as gaps in a bit string.
+The level holds the n-grams that add one word to some contexts.  Successors of a
+context lie side by side, sorted by word; a pointer says where each context's
+successors begin.  Pointers never fall, so they are kept in Elias-Fano form: low bits
+as they are, high bits as gaps in a bit string.  Each n-gram has its smoothed
+log-probability in 16 bits.
 """
 
 from __future__ import annotations
 
-import json
+import tempfile
 
 import numpy as np
 
-from salesmart.llm.store import create_file
-
 STEP = 16 / 65535  # a stored weight is a negative decimal logarithm in these steps
 POPCOUNT = np.array([b.bit_count() for b in range(256)], np.uint8)
 #: The place of the k-th one in each byte.
 NTH_ONE = np.array([[([p for p in range(8) if b >> p & 1] + [8] * 8)[k] for k in range(8)] for b in range(256)], np.uint8)
 
 
+def quantise(logs: np.ndarray) -> np.ndarray:
+    return np.clip(np.rint(-logs / STEP), 0, 65535).astype(np.uint16)
+
+
 class EliasFano:
     """A non-falling sequence of integers with direct access to each."""
 
@@ -50,91 +52,39 @@ class EliasFano:
         return (place - index << self.bits) + self.low[index].astype(np.int64)
 
 
-def quantise(logs: np.ndarray) -> np.ndarray:
-    return np.clip(np.rint(-logs / STEP), 0, 65535).astype(np.uint16)
+class Level:
+    """N-grams by (context, word), both integers, given sorted by both."""
 
+    def __init__(self, context: np.ndarray, word: np.ndarray, log_p: np.ndarray):
+        contexts, begin = np.unique(context, return_index=True)
+        pointers, bits = EliasFano.parts(np.append(begin, len(context)))
+        mapped = {name: self.mapped(a) for name, a in {"contexts": contexts, "words": word, "log_p": quantise(log_p), **pointers}.items()}
+        self.contexts, self.words, self.log_p = mapped["contexts"], mapped["words"], mapped["log_p"]
+        self.begin = EliasFano(mapped["low"], mapped["high"], mapped["ones"], bits)
 
-def build_trie(path: str, levels: list[tuple[np.ndarray, np.ndarray]], discount: float = 0.75) -> None:
-    """Write the trie of n-gram counts.  `levels[k]`: sorted codes of k + 1 bytes
-    each (the last byte lowest) and their counts; the context of every n-gram
-    must be in the level before.  Probabilities are discounted counts plus the
-    freed share of the next shorter context's probability."""
-    arrays, layout, total = {}, {"bits": []}, max(int(levels[0][1].sum()), 1) if levels else 1
-    shorter = None
-    for k, (grams, counts) in enumerate(levels):
-        if k:
-            above, above_counts = levels[k - 1]
-            parent = np.searchsorted(above, grams >> np.uint64(8))
-            context = above_counts[parent]
-            suffix = np.searchsorted(above, grams & np.uint64((1 << 8 * k) - 1))
-            lower = shorter[suffix]
-        else:
-            parent, context, lower = np.zeros(len(grams), np.int64), total, 1 / 256
-        own = np.maximum(counts - discount, 0) / context
-        free = 1 - np.bincount(parent, weights=own, minlength=len(levels[k - 1][0]) if k else 1)
-        shorter = own + free[parent] * lower
-        arrays[f"byte{k}"], arrays[f"p{k}"] = (grams & np.uint64(255)).astype(np.uint8), quantise(np.log10(shorter))
-        if k:
-            arrays[f"backoff{k - 1}"] = quantise(np.log10(np.maximum(free, 1e-15)))
-            stored, bits = EliasFano.parts(np.searchsorted(parent, np.arange(len(levels[k - 1][0]) + 1)))
-            arrays |= {f"{name}{k - 1}": a for name, a in stored.items()}
-            layout["bits"].append(bits)
-        else:
-            layout["free"] = float(free[0])
-    layout["arrays"], at = {}, 0
-    for name, a in arrays.items():
-        layout["arrays"][name] = [at, len(a), a.dtype.str]
-        at += a.nbytes + -a.nbytes % 8
-    head = json.dumps(layout).encode()
-    with create_file(path) as f:
-        f.write(len(head).to_bytes(8, "little") + head + b" " * (-len(head) % 8))
-        for a in arrays.values():
-            f.write(a.tobytes() + b"\0" * (-a.nbytes % 8))
-
-
-class Trie:
-    """Queries a trie file without loading it."""
-
-    def __init__(self, path: str):
-        data = np.memmap(path, np.uint8, "r")
-        size = int.from_bytes(data[:8].tobytes(), "little")
-        layout = json.loads(data[8 : 8 + size].tobytes())
-        start = 8 + size + -size % 8
-        self.of = {name: data[start + at : start + at + n * np.dtype(kind).itemsize].view(kind) for name, (at, n, kind) in layout["arrays"].items()}
-        self.order, self.free = len(layout["bits"]) + 1, layout["free"]
-        self.next = [EliasFano(*(self.of[f"{name}{k}"] for name in ("low", "high", "ones")), bits) for k, bits in enumerate(layout["bits"])]
-
-    def successor(self, level: int, node: np.ndarray, byte: np.ndarray) -> np.ndarray:
-        """The n-gram in `level` that adds a byte to each node of the level
-        before, or -1: a search among the successors of that context alone."""
-        symbols = self.of[f"byte{level}"]
-        low, end = (self.next[level - 1][node], self.next[level - 1][node + 1]) if level else (np.zeros(len(byte), np.int64), np.full(len(byte), len(symbols)))
+    @staticmethod
+    def mapped(array: np.ndarray) -> np.ndarray:
+        """The array in a nameless temporary file, so that the system may page it out."""
+        with tempfile.TemporaryFile() as file:
+            file.write(array.tobytes())
+            file.flush()
+            return np.memmap(file, array.dtype, "r") if len(array) else array
+
+    def find(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The place of each n-gram, or -1: a search among its context's successors."""
+        if not len(self.contexts):
+            return np.full(len(context), -1)
+        node = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
+        known = self.contexts[node] == context
+        low, end = self.begin[node], np.where(known, self.begin[node + 1], 0)
         high = end
-        while len(low) and (high > low).any():
-            middle = (low + high) // 2
-            less = symbols[np.minimum(middle, len(symbols) - 1)] < byte
-            open_ = high > low
+        while (high > low).any():
+            middle = np.minimum((low + high) // 2, len(self.words) - 1)
+            open_, less = high > low, self.words[middle] < word
             low, high = np.where(open_ & less, middle + 1, low), np.where(open_ & ~less, middle, high)
         found = low < end
-        found[found] = symbols[low[found]] == byte[found]
+        found[found] = self.words[low[found]] == word[found]
         return np.where(found, low, -1)
 
-    def log_probabilities(self, data: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """Decimal log-probability of each byte after those before it, back to
-        `start`, the place where its context begins at the earliest."""
-        place = np.arange(len(data))
-        node = self.successor(0, None, data)
-        known = node >= 0
-        out = np.where(known, 0.0, np.log10(max(self.free, 1e-15) / 256))
-        out[known] = -STEP * self.of["p0"][node[known]]
-        for level in range(1, self.order):
-            # The context of a byte is the n-gram one shorter that ends before it.
-            context = np.concatenate([[-1], node[:-1]])
-            at = np.flatnonzero((context >= 0) & (place - level >= start))
-            node = np.full(len(data), -1)
-            node[at] = self.successor(level, context[at], data[at])
-            hit = node[at] >= 0
-            out[at[hit]] = -STEP * self.of[f"p{level}"][node[at[hit]]]
-            miss = at[~hit]
-            out[miss] -= STEP * self.of[f"backoff{level - 1}"][context[miss]]
-        return out
+    def log_probabilities(self, place: np.ndarray) -> np.ndarray:
+        return -STEP * self.log_p[place]
