@@ -1,7 +1,7 @@
 """Language-model scores of documents.
 
 The model gives the probability of a text as a sequence of lower-cased words and an
-end, each predicted from the two words before it.  A word's probability after a context
+end, each predicted from the word before it.  A word's probability after a context
 mixes how often it followed there with its probability after the shorter context; the
 less often a context was seen, the more the shorter one counts.  Single words have their
 relative frequency, and all unknown words form one class, which is as likely as words
@@ -21,6 +21,7 @@ are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -31,16 +32,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.batches import fold_of, id_and_text, map_texts, mix, split_words
-from salesmart.llm.trie import STEP, Level, quantise
+from salesmart.llm.trie import STEP, Level
 
-ORDER = 3  # words in the longest n-grams
+ORDER = 2  # words in the longest n-grams
 WEIGHT = {2: 100.0, 3: 20.0}  # of the shorter context, in occurrences
-SLICE = 8 << 20  # bytes of text coded together
+SLICE = 16 << 20  # bytes of text coded together
 SHARD = 2_000_000  # tokens whose n-grams one task holds
+UNKNOWN = -1  # the id of n-grams that no text to learn from holds
+NONE = 65535  # in place of a stored log-probability: no such n-gram
+KINDS = {"context": np.int64, "word": np.int64, "n": np.int32, "seen": np.int64}
 END = "\n"  # stands for the end of a text, and before its first word; no word holds a line break
 
-PIECE = "shard long, slice long, place binary, context binary, word binary, n binary, low binary, seen binary"
-ANSWER = "slice long, gram int, place binary, id binary, n binary, log_p binary, tokens long, distinct long, once long"
+PIECE = "shard long, slice long, place binary, context binary, word binary, n binary, seen binary"
+ANSWER = "slice long, gram int, shard long, place binary, id binary, n binary, log_p binary, tokens long, distinct long, once long"
 
 
 def pack(array: np.ndarray) -> bytes:
@@ -80,88 +84,105 @@ def code_texts(docs: DataFrame) -> DataFrame:
     return map_texts(docs, prepare, schema, max_bytes=SLICE).withColumn("slice", F.monotonically_increasing_id())
 
 
+@dataclass(frozen=True)
+class Split:
+    """How n-grams are dealt to shards, and the totals over the texts to learn from."""
+
+    shards: int
+    spread: int  # successors of a context seen more often go to several shards
+    tokens: int = 0
+    distinct: int = 0
+    once: int = 0
+
+    def shard_of(self, context: np.ndarray, word: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        part = mix(word) % (seen // self.spread + 1).astype(np.uint64)
+        return (mix(mix(context) + part) % np.uint64(self.shards)).astype(np.int64)
+
+
 class Slice:
     """The tokens of some documents and what is known of their n-grams."""
 
-    def __init__(self, row: dict, answers: pa.Table, totals: tuple[int, int, int]):
+    def __init__(self, row: dict, answers: pa.Table, split: Split):
         self.sizes, self.token = unpack(row["sizes"], np.int64), unpack(row["tokens"], np.int32).astype(np.int64)
-        self.hashes = unpack(row["hashes"], np.int64)
         self.learn = np.repeat(unpack(row["learn"], np.bool_), self.sizes)
         self.first = np.zeros(len(self.token), bool)
         self.first[np.cumsum(self.sizes) - self.sizes] = True
-        self.answers, self.totals = answers, totals
-        # Of the longest n-grams so far: which one ends at each token, and for each
-        # distinct one its id, its count in the texts to learn from and log-probability.
-        self.gram, self.id, self.n = self.token, *self.known(1, len(self.hashes))[:2]
-        self.word_id, self.word_n = self.id, self.n
-        tokens, _, once = totals
-        self.log_p = np.log10(np.where(self.n > 0, self.n, max(once, 1)) / (tokens + max(once, 1)))
-
-    def known(self, order: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids, n, log_p = np.full(size, -1), np.zeros(size, np.int64), np.full(size, np.nan)
-        for row in self.answers.filter(pc.equal(self.answers.column("gram"), order)).to_pylist():
-            place = unpack(row["place"], np.int32)
-            log_p[place] = unpack(row["log_p"], np.float32)
-            ids[place], n[place] = unpack(row["id"], np.int64), unpack(row["n"], np.int64)
-        return ids, n, log_p
-
-    def longer(self, order: int) -> dict[str, np.ndarray]:
-        """The distinct n-grams of the next order, with their context and last word."""
-        before = np.concatenate([[0], self.gram[:-1]])
-        before[self.first] = len(self.hashes) - 1 if order == 2 else -1
-        held = np.flatnonzero(before >= 0)
-        codes, at, gram = np.unique(before[held] * len(self.hashes) + self.token[held], return_index=True, return_inverse=True)
-        context, word = codes // len(self.hashes), codes % len(self.hashes)
-        return {"held": held, "gram": gram, "context": self.id[context], "seen": self.n[context], "word": self.word_id[word], "low": self.log_p[self.gram[held[at]]]}
-
-    def grow(self, order: int) -> None:
-        """Go on to the n-grams of the next order, whose answers are there."""
-        new = self.longer(order)
-        ids, n, log_p = self.known(order, len(new["low"]))
-        backed_off = new["low"] + np.log10(WEIGHT[order] / (new["seen"] + WEIGHT[order]))
-        log_p = np.where(np.isnan(log_p), backed_off, log_p)
-        # A text's first words have no longer context and keep what they had.
-        rest = np.setdiff1d(np.arange(len(self.token)), new["held"])
-        gram = np.empty(len(self.token), np.int64)
-        gram[new["held"]], gram[rest] = new["gram"], len(n) + np.arange(len(rest))
-        self.log_p = np.concatenate([log_p, self.log_p[self.gram[rest]]])
-        self.id, self.n, self.gram = np.append(ids, np.full(len(rest), -1)), np.append(n, np.zeros(len(rest), np.int64)), gram
-
-
-def pieces(part: Slice, order: int, shards: int, spread: int) -> dict[str, np.ndarray]:
-    """The n-grams to look up: those whose context and word are known.  Successors of a
-    context seen more than `spread` times go to several shards."""
-    if order == 1:
-        size = len(part.hashes)
-        n = np.bincount(part.token, weights=part.learn, minlength=size).astype(np.int64)
-        none = np.zeros(size, np.int64)
-        return {"place": np.arange(size), "context": none, "word": part.hashes, "n": n, "low": none, "seen": none, "shard": mix(part.hashes) % np.uint64(shards)}
-    new = part.longer(order)
-    n = np.bincount(new["gram"], weights=part.learn[new["held"]], minlength=len(new["low"])).astype(np.int64)
-    at = np.flatnonzero((new["seen"] > 0) & (new["word"] >= 0))
-    found = {"place": at, "n": n[at], "low": quantise(new["low"][at])} | {name: new[name][at] for name in ("context", "word", "seen")}
-    part_of_context = mix(found["word"]) % (found["seen"] // spread + 1).astype(np.uint64)
-    return found | {"shard": mix(mix(found["context"]) + part_of_context) % np.uint64(shards)}
-
-
-KINDS = {"place": np.int32, "context": np.int64, "word": np.int64, "n": np.int32, "low": np.uint16, "seen": np.int64}
-
-
-def send(coded: DataFrame, answers: DataFrame | None, order: int, shards: int, totals: tuple[int, int, int]) -> DataFrame:
+        self.answers, self.split, self.order = answers, split, 1
+        # Of the n-grams of the present order: which one ends at each token (-1: none),
+        # and for each distinct one its context, last word and the context's count.
+        size = int(self.token[-1]) + 1  # the last token is an end, the last of the words
+        self.gram, self.context, self.seen = self.token, np.zeros(size, np.int64), np.ones(size, np.int64)
+        self.word = unpack(row["hashes"], np.int64) if "hashes" in row else np.empty(size)
+        self.log_p = None  # of each token
+
+    def asked(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct n-grams whose context and words are known, and their shards."""
+        place = np.flatnonzero((self.seen > 0) & (self.word != UNKNOWN))
+        if self.order == 1:
+            return place, self.split.shard_of(self.word, self.context, self.seen)
+        return place, self.split.shard_of(self.context[place], self.word[place], self.seen[place])
+
+    def pieces(self) -> pa.Table:
+        """What every shard gets: its n-grams, and how often the texts to learn from hold them."""
+        place, shard = self.asked()
+        held = self.gram >= 0
+        n = np.bincount(self.gram[held], weights=self.learn[held], minlength=len(self.word)).astype(np.int64)
+        names, parts = grouped(place, shard)
+        columns = {"context": self.context, "word": self.word, "n": n, "seen": self.seen}
+        # Later orders find the places again; single words would need their hashes for it.
+        places = [pack(at.astype(np.int32)) if self.order == 1 else None for at in parts]
+        return pa.table({"shard": pa.array(names, pa.int64()), "place": pa.array(places, pa.binary())} | {name: pa.array([pack(a[at].astype(KINDS[name])) for at in parts], pa.binary()) for name, a in columns.items()})
+
+    def learn_answers(self) -> None:
+        """Take in what the shards said of the present n-grams."""
+        self.id, self.n, own = np.full(len(self.word), UNKNOWN), np.zeros(len(self.word), np.int64), np.zeros(len(self.word))
+        places = dict(zip(*grouped(*self.asked()))) if self.order > 1 else {}
+        for row in self.answers.filter(pc.equal(self.answers.column("gram"), self.order)).to_pylist():
+            at = places[row["shard"]] if self.order > 1 else unpack(row["place"], np.int32)
+            log_p = unpack(row["log_p"], np.uint16)
+            own[at] = np.where(log_p == NONE, 0, 10 ** (-STEP * log_p))
+            if row["id"]:
+                self.id[at], self.n[at] = unpack(row["id"], np.int64), unpack(row["n"], np.int64)
+        if self.order == 1:
+            once = max(self.split.once, 1)
+            self.word_id, self.word_n = self.id, self.n
+            self.log_p = np.log10(np.where(self.n > 0, self.n, once) / (self.split.tokens + once))[self.token]
+        else:
+            held = self.gram >= 0
+            gram, weight = self.gram[held], WEIGHT[self.order]
+            self.log_p[held] = np.log10(own[gram] + weight / (self.seen[gram] + weight) * 10 ** self.log_p[held])
+
+    def grow(self) -> None:
+        """Go on to n-grams of one word more.  A text's first words have none."""
+        self.learn_answers()
+        self.order += 1
+        before = np.concatenate([[-1], self.gram[:-1]])
+        before[self.first] = len(self.word_id) - 1 if self.order == 2 else -1
+        held, size = np.flatnonzero(before >= 0), len(self.word_id)
+        codes, gram = np.unique(before[held] * size + self.token[held], return_inverse=True)
+        self.context, self.seen, self.word = self.id[codes // size], self.n[codes // size], self.word_id[codes % size]
+        self.gram = np.full(len(self.token), -1)
+        self.gram[held] = gram
+
+
+def grouped(place: np.ndarray, shard: np.ndarray) -> tuple[list[int], list[np.ndarray]]:
+    """The places of each shard, in order."""
+    order = np.argsort(shard, kind="stable")
+    names, begin = np.unique(shard[order], return_index=True)
+    return names.tolist(), np.split(place[order], begin[1:]) if len(names) else []
+
+
+def send(coded: DataFrame, answers: DataFrame | None, order: int, split: Split) -> DataFrame:
     """Each slice's n-grams of one order, by the shard that counts them."""
-    spread = SHARD // 8
 
-    def split(row: dict, known: pa.Table):
-        part = Slice(row, known, totals)
-        for shorter in range(2, order):
-            part.grow(shorter)
-        found = pieces(part, order, shards, spread)
-        place = np.argsort(found["shard"], kind="stable")
-        names, begin = np.unique(found["shard"][place], return_index=True)
-        columns = {name: [pack(found[name][at].astype(kind)) for at in np.split(place, begin[1:])] for name, kind in KINDS.items()} if len(names) else {name: [] for name in KINDS}
-        return pa.table({"shard": pa.array(names.astype(np.int64)), "slice": pa.array(np.full(len(names), row["slice"]), pa.int64())} | {n: pa.array(c, pa.binary()) for n, c in columns.items()})
+    def pieces(row: dict, known: pa.Table) -> pa.Table:
+        part = Slice(row, known, split)
+        for _ in range(1, order):
+            part.grow()
+        table = part.pieces()
+        return table.add_column(1, "slice", pa.array([row["slice"]] * len(table), pa.int64()))
 
-    return by_slice(coded, answers, split, PIECE)
+    return by_slice(coded, answers, pieces, PIECE)
 
 
 def by_slice(coded: DataFrame, answers: DataFrame | None, work, schema: str) -> DataFrame:
@@ -175,7 +196,7 @@ def by_slice(coded: DataFrame, answers: DataFrame | None, work, schema: str) ->
                     yield from work(batch.slice(k, 1).to_pylist()[0], none).to_batches()
 
         return coded.mapInArrow(run, schema)
-    return coded.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(lambda own, known: work(own.to_pylist()[0], known), schema)
+    return coded.drop("hashes").groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(lambda own, known: work(own.to_pylist()[0], known), schema)
 
 
 def answer(sent: DataFrame, order: int) -> DataFrame:
@@ -183,32 +204,35 @@ def answer(sent: DataFrame, order: int) -> DataFrame:
     look up what each slice sent.  N-grams that no text to learn from holds have no
     answer.  One more row a shard, without a slice, has its totals."""
 
+    last, weight = order == ORDER, WEIGHT.get(order, 0.0)
+
     def run(key: tuple, table: pa.Table) -> pa.Table:
+        shard = key[0].as_py()
         rows = {name: [unpack(v.as_py(), kind) for v in table.column(name)] for name, kind in KINDS.items()}
-        ends = np.cumsum([len(p) for p in rows["place"]])
-        whole = {name: np.concatenate(parts) for name, parts in rows.items()}
-        sort = np.lexsort((whole["word"], whole["context"]))
-        context, word = whole["context"][sort], whole["word"][sort]
-        new = np.concatenate([[True], (context[1:] != context[:-1]) | (word[1:] != word[:-1])])
-        n = np.add.reduceat(whole["n"][sort].astype(np.int64), np.flatnonzero(new))
-        kept, n = np.flatnonzero(new)[n > 0], n[n > 0]
-        low, seen = 10 ** (-STEP * whole["low"][sort][kept]), whole["seen"][sort][kept]
-        weight = WEIGHT.get(order, 1.0)
-        level = Level(context[kept], word[kept], np.log10((n + weight * low) / (seen + weight)) if order > 1 else np.zeros(len(n)))
-        out = []
-        for name, start, end in zip(table.column("slice").to_pylist(), np.append(0, ends[:-1]), ends):
-            found = level.find(whole["context"][start:end], whole["word"][start:end])
-            at = found >= 0
-            ids = found[at] + (key[0].as_py() << 36)
-            log_p = level.log_probabilities(found[at]).astype(np.float32)
-            last = order == ORDER  # nothing follows that needs ids and counts
-            out.append((name, pack(whole["place"][start:end][at]), pack(ids * (not last)), pack(n[found[at]] * (not last)), pack(log_p), 0, 0, 0))
-        out.append((-1, None, None, None, None, int(n.sum()), len(n), int((n == 1).sum())))
-        columns = list(zip(*out))
-        kinds = [pa.int64(), *[pa.binary()] * 4, *[pa.int64()] * 3]
-        arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
-        arrays.insert(1, pa.array([order] * len(out), pa.int32()))
-        return pa.table(arrays, names=[field.split()[0] for field in ANSWER.split(", ")])
+        asked = list(zip(table.column("slice").to_pylist(), rows["context"], rows["word"]))
+        context, word, n, seen = (np.concatenate(rows[name]) for name in ("context", "word", "n", "seen"))
+        sort = np.lexsort((word, context))
+        context, word, seen = context[sort], word[sort], seen[sort]
+        new = np.flatnonzero(np.concatenate([[True], (context[1:] != context[:-1]) | (word[1:] != word[:-1])]))
+        n = np.add.reduceat(n[sort].astype(np.int64), new)
+        kept, n = new[n > 0], n[n > 0]
+        level = Level(context[kept], word[kept], np.log10(n / (seen[kept] + weight)) if order > 1 else np.zeros(len(n)))
+        out = {"place": table.column("place").to_pylist()} | {name: [] for name in ("slice", "id", "n", "log_p")}
+        for name, contexts, words in asked:
+            found = level.find(contexts, words)
+            known = found >= 0
+            out["slice"].append(name)
+            out["log_p"].append(pack(np.where(known, level.log_p[found], NONE).astype(np.uint16)) if len(level.log_p) else pack(np.full(len(found), NONE, np.uint16)))
+            # Nothing that needs ids and counts follows the last order.
+            out["id"].append(None if last else pack(np.where(known, found + (shard << 36), UNKNOWN)))
+            out["n"].append(None if last else pack(np.where(known, n[found], 0) if len(n) else np.zeros(len(found), np.int64)))
+        totals = {"tokens": int(n.sum()), "distinct": len(n), "once": int((n == 1).sum())}
+        for column in out.values():
+            column.append(None)
+        size = len(out["slice"])
+        columns = out | {"gram": [order] * size, "shard": [shard] * size} | {name: [None] * (size - 1) + [total] for name, total in totals.items()}
+        kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+        return pa.table({name: pa.array(columns[name], kinds[kind]) for name, kind in (field.split() for field in ANSWER.split(", "))})
 
     return sent.groupBy("shard").applyInArrow(run, ANSWER)
 
@@ -219,30 +243,28 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     decimal log-probabilities of the whole text."""
     coded = code_texts(id_and_text(docs, id_col, text_col, F.coalesce(learn, F.lit(False)).alias("learn"))).checkpoint()
     size = coded.agg(F.sum(F.octet_length("tokens") + F.octet_length("sizes"))).first()[0] or 0
-    shards = int(size // SHARD) + 1  # a packed token takes one to two bytes
-    totals, answers = (0, 0, 0), []
+    split = Split(int(size // SHARD) + 1, max(SHARD // 8, 1))  # a packed token takes one to two bytes
+    answers: list[DataFrame] = []
     for order in range(1, ORDER + 1):
-        known = reduce(DataFrame.union, answers) if answers else None
-        found = answer(send(coded, known, order, shards, totals), order).checkpoint()
-        answers.append(found.where("slice >= 0"))
+        found = answer(send(coded, reduce(DataFrame.union, answers) if answers else None, order, split), order).checkpoint()
+        answers.append(found.where(F.col("slice").isNotNull()))
         if order == 1:
-            totals = tuple(v or 0 for v in found.agg(F.sum("tokens"), F.sum("distinct"), F.sum("once")).first())
-    tokens, distinct, _ = totals
+            split = replace(split, **{k: v or 0 for k, v in found.agg(*[F.sum(c).alias(c) for c in ("tokens", "distinct", "once")]).first().asDict().items()})
 
     def finish(row: dict, known: pa.Table) -> pa.Table:
-        part = Slice(row, known, totals)
-        n = part.word_n[part.token]
-        for order in range(2, ORDER + 1):
-            part.grow(order)
-        begin = np.cumsum(part.sizes) - part.sizes
-        base = np.add.reduceat(np.log10(n + 1.0), begin) - part.sizes * np.log10(tokens + distinct + 1)
-        columns = {"n_tokens": part.sizes, "n_known": np.add.reduceat((n > 0).astype(np.int64), begin), "base_score": base, "score": np.add.reduceat(part.log_p[part.gram], begin)}
+        part = Slice(row, known, split)
+        for _ in range(1, ORDER):
+            part.grow()
+        part.learn_answers()
+        n, begin = part.word_n[part.token], np.cumsum(part.sizes) - part.sizes
+        base = np.add.reduceat(np.log10(n + 1.0), begin) - part.sizes * np.log10(split.tokens + split.distinct + 1)
+        columns = {"n_tokens": part.sizes, "n_known": np.add.reduceat((n > 0).astype(np.int64), begin), "base_score": base, "score": np.add.reduceat(part.log_p, begin)}
         return pa.table({"doc_id": pa.array(row["doc_ids"], id_type)} | columns)
 
     id_type = docs.select(F.col(id_col)).limit(0).toArrow().schema.field(0).type
     schema = f"doc_id {dict(docs.select(F.col(id_col).alias('doc_id')).dtypes)['doc_id']}, n_tokens long, n_known long, base_score double, score double"
     scored = by_slice(coded, reduce(DataFrame.union, answers), finish, schema)
-    return scored.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(split.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def run_lm_scores(spark: SparkSession, folder: str) -> DataFrame:

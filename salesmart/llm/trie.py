@@ -20,7 +20,7 @@ NTH_ONE = np.array([[([p for p in range(8) if b >> p & 1] + [8] * 8)[k] for k in
 
 
 def quantise(logs: np.ndarray) -> np.ndarray:
-    return np.clip(np.rint(-logs / STEP), 0, 65535).astype(np.uint16)
+    return np.clip(np.rint(-logs / STEP), 0, 65534).astype(np.uint16)
 
 
 class EliasFano:

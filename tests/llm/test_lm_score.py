@@ -18,17 +18,17 @@ def tokens(text):
 
 
 class Model:
-    """Counts of one to three words, and the probability of each next word."""
+    """Counts of word n-grams, and the probability of each next word."""
 
     def __init__(self, texts):
         lines = [[END, *tokens(t)] for t in texts]
-        self.n = Counter(tuple(line[k - size + 1 : k + 1]) for line in lines for k in range(1, len(line)) for size in (1, 2, 3) if k - size + 1 >= 0)
+        self.n = Counter(tuple(line[k - size + 1 : k + 1]) for line in lines for k in range(1, len(line)) for size in range(1, lm_score.ORDER + 1) if k - size + 1 >= 0)
         self.total = sum(n for gram, n in self.n.items() if len(gram) == 1)
         self.once = max(1, sum(n == 1 for gram, n in self.n.items() if len(gram) == 1))
 
     def probability(self, before, word):
         p = (self.n[word,] or self.once) / (self.total + self.once)
-        for size in (1, 2):
+        for size in range(1, lm_score.ORDER):
             context = tuple(before[-size:])
             if len(context) == size:
                 weight = lm_score.WEIGHT[size + 1]
