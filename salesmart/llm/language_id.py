@@ -13,6 +13,7 @@ predicted alike.  Without any labelled document every text is `und`.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +31,7 @@ SCALE = 40.0  # brings the weights of a text to the size the learning rate expec
 PER_LANGUAGE = 1000  # labelled documents of each language to train on, about
 LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
+log = logging.getLogger(__name__)
 
 
 def ngram_buckets(text: str) -> np.ndarray:
@@ -160,7 +162,11 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", min_score: float = 0.5) -> DataFrame:
     """The documents, with all their columns, whose language is recognised with
-    at least `min_score`."""
+    at least `min_score`.  A model that has learned no language can't reject any
+    document: all stay, and a warning says so."""
+    if not model.languages:
+        log.warning("no labelled documents to learn languages from: all documents are kept")
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def prepare():

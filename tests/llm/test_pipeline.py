@@ -24,3 +24,14 @@ def test_each_stage_drops_what_it_should(spark, tmp_path):
     assert kept["near_duplicates"] == whole | {105}
     assert kept["decontamination"] == kept["encoding"] == whole
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == whole
+
+
+def test_unlabelled_and_empty_corpora(spark, tmp_path):
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices(["ka", "lo", "mi", "ru", "te", "sa"], k=4)) for _ in range(90)) for _ in range(12)]
+    for name, rows in {"unlabelled": [(k, t, None) for k, t in enumerate(texts)] + [(3, texts[3], None), (None, None, None)], "empty": []}.items():
+        folder = str(tmp_path / name)
+        spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame([], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+        kept = sorted(r.doc_id for r in corpus_pipeline.run(spark, folder).collect())
+        assert kept == (list(range(12)) if rows else [])
