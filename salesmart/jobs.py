@@ -303,15 +303,18 @@ def report_dates(start: dt.date | str, end: dt.date | str) -> list[dt.date]:
     return [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
 
 
+def dated_between(landing: Landing, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """Manifest rows of the increment files with a report date in the range."""
+    return landing.files(None, INCREMENT).where(F.col("report_date").between(day_literal(as_date(start)), day_literal(as_date(end))))
+
+
 def delivery_problems(landing: Landing, start: dt.date | str, end: dt.date | str) -> dict[dt.date, Exception]:
     """For each report date in the range that cannot be loaded, the error its
     load would raise: a missing feed or an undeclared header column.  One
     query over the manifest; the result has at most one row per date."""
-    lo, hi = as_date(start), as_date(end)
-    inc = landing.files(None, INCREMENT).where(F.col("report_date").between(day_literal(lo), day_literal(hi)))
-    pairs = inc.select("report_date", "feed", F.explode_outer("header").alias("c")).distinct().collect()
+    pairs = dated_between(landing, start, end).select("report_date", "feed", F.explode_outer("header").alias("c")).distinct().collect()
     problems: dict[dt.date, Exception] = {}
-    for day in report_dates(lo, hi):
+    for day in report_dates(start, end):
         rows = [r for r in pairs if r.report_date == day]
         missing = [f for f in FEEDS if f not in {r.feed for r in rows}]
         if missing:
@@ -335,10 +338,11 @@ def backfill(landing: Landing, wh: Warehouse, start: dt.date | str, end: dt.date
     """
     problems = delivery_problems(landing, start, end)
     bootstrap(landing, wh)
+    increments = landing.by_file(dated_between(landing, start, end))
     for day in report_dates(start, end):
         if day in problems:
             raise problems[day]
-        load_day(landing, wh, day, checked=True)
+        load_day(increments, wh, day, checked=True)
 
 
 def daily_sales_by_date(wh: Warehouse) -> DataFrame:
@@ -433,8 +437,9 @@ def run_publish_day(
     """
     landing, wh = Landing.open(spark, landing_dir), scratch_warehouse(spark)
     bootstrap(landing, wh)
+    increments = landing.by_file(dated_between(landing, start, end))
     for d in report_dates(start, end):
-        stage_batch(landing, wh, d)
+        stage_batch(increments, wh, d)
         extend_dimensions(wh, wh.staged([d.isoformat()]))
     publish_facts(wh, day)
     calendar = wh.read(f"{MART}.d_calendar").where(F.to_date("fact_date") == day_literal(as_date(day)))

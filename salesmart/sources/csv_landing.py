@@ -43,6 +43,10 @@ class CsvLanding(Landing):
             self.manifest.sparkSession, self.folder, chosen, feed, self.manifest_rows(), multi_line=self.multi_line
         )
 
+    def by_file(self, files: DataFrame) -> "CsvLanding":
+        """The landing itself: its files are apart already."""
+        return self
+
     def set_unreadable_aside(self, quarantine: str) -> Landing:
         """Write the unreadable lines of all feeds to the Parquet table `quarantine`,
         with file and reason, and return a landing of the readable ones.  The table

@@ -170,10 +170,11 @@ def run_stage_reconciliation(spark: SparkSession, landing_dir: str, again: dt.da
     """Stage the snapshot and every report date, one date twice, and compare."""
     landing, wh = Landing.open(spark, landing_dir), scratch_warehouse(spark)
     stage_snapshot(landing, wh)
-    dates = landing.files(None, INCREMENT).where(F.col("report_date").isNotNull()).select("report_date").distinct()
-    days = sorted(r.report_date for r in dates.collect())
+    dated = landing.files(None, INCREMENT).where(F.col("report_date").isNotNull())
+    days = sorted(r.report_date for r in dated.select("report_date").distinct().collect())
+    increments = landing.by_file(dated)
     # Report dates own separate folders, so several can be staged at a time.
     for i in range(0, len(days), DATES_AT_A_TIME):
-        concurrently({str(d): partial(stage_increment, landing, wh, d) for d in days[i : i + DATES_AT_A_TIME]})
-    stage_increment(landing, wh, again)
+        concurrently({str(d): partial(stage_increment, increments, wh, d) for d in days[i : i + DATES_AT_A_TIME]})
+    stage_increment(increments, wh, again)
     return stage_reconciliation(landing, wh)
