@@ -238,6 +238,21 @@ def extend_dimensions(wh: Warehouse, batch: Feeds) -> dict[str, int]:
     return concurrently(dimension_steps(wh, batch))
 
 
+def extend_by_dates(wh: Warehouse, report_dates: list[dt.date]) -> None:
+    """Add the calendar days, customers and items of staged report dates, date by date
+    in order.  No dimension depends on another, so each goes through the dates by itself."""
+    batches = [wh.staged([day.isoformat()]) for day in report_dates]
+
+    def extend(table: str) -> Callable[[], None]:
+        def run() -> None:
+            for batch in batches:
+                dimension_steps(wh, batch)[table]()
+
+        return run
+
+    concurrently({table: extend(table) for table in DIMENSIONS})
+
+
 def require_sound_facts(fact: DataFrame, key: list[str], date_ids: list[int]) -> None:
     """Check a recomputed fact before it replaces the stored one: every row belongs
     to the day, and no key repeats."""
@@ -508,10 +523,9 @@ def run_publish_day(
     """
     landing, wh = Landing.open(spark, landing_dir), scratch_warehouse(spark)
     bootstrap(landing, wh)
-    increments = landing.by_file(dated_between(landing, start, end))
-    for d in report_dates(start, end):
-        stage_batch(increments, wh, d)
-        extend_dimensions(wh, wh.staged([d.isoformat()]))
+    days = report_dates(start, end)
+    stage_dates(landing, wh, days)
+    extend_by_dates(wh, days)
     publish_facts(wh, day)
     calendar = wh.read(f"{MART}.d_calendar").where(F.to_date("fact_date") == day_literal(as_date(day)))
     sales = wh.read(f"{MART}.f_daily_sales")
