@@ -8,12 +8,12 @@ daily_overview        answers the dashboard question in SQL over the mart's tabl
 from __future__ import annotations
 
 import datetime as dt
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.jobs import backfilled_warehouse, load_day, scratch_warehouse, stage_increment, stage_snapshot
+from salesmart.jobs import backfilled_warehouse, load_day, scratch_warehouse, stage_increment, stage_increments, stage_snapshot
 from salesmart.plans.facts import activity_fact, sales_fact
 from salesmart.plans.staging import clean_feed
 from salesmart.schemas import FEEDS, STAGE_COLUMNS
@@ -24,7 +24,6 @@ from salesmart.warehouse import MART, Warehouse
 SALES = f"{MART}.f_daily_sales"
 CLICKS = f"{MART}.f_activity"
 MONEY = "decimal(24,2)"
-DATES_AT_A_TIME = 8
 
 
 def _total(column: str, dtype: str = "bigint") -> Column:
@@ -172,9 +171,6 @@ def run_stage_reconciliation(spark: SparkSession, landing_dir: str, again: dt.da
     stage_snapshot(landing, wh)
     dated = landing.files(None, INCREMENT).where(F.col("report_date").isNotNull())
     days = sorted(r.report_date for r in dated.select("report_date").distinct().collect())
-    increments = landing.by_file(dated)
-    # Report dates own separate folders, so several can be staged at a time.
-    for i in range(0, len(days), DATES_AT_A_TIME):
-        concurrently({str(d): partial(stage_increment, increments, wh, d) for d in days[i : i + DATES_AT_A_TIME]})
-    stage_increment(increments, wh, again)
+    stage_increments(landing, wh, days)
+    stage_increment(landing, wh, again)
     return stage_reconciliation(landing, wh)
