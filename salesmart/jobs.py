@@ -143,7 +143,7 @@ def stage_snapshot(landing: Landing, wh: Warehouse, quarantine: bool = False) ->
     """Reset the warehouse and stage the cleaned snapshot files."""
     require_delivery(landing, SNAPSHOT)
     wh.create()
-    snap = cleaned_snapshot(landing)
+    snap = cleaned_snapshot(landing.parsed(landing.files(None, SNAPSHOT)))
 
     def stage(feed: str) -> Callable[[], int]:
         rows = quarantined(wh, feed, SNAPSHOT_BATCH, snap.of(feed), quarantine)
@@ -166,10 +166,11 @@ def stage_with_dates(landing: Landing, wh: Warehouse, report_dates: list[dt.date
     require_delivery(landing, SNAPSHOT)
     wh.create()
     dated = (F.col("kind") == INCREMENT) & F.col("report_date").isin(report_dates)
+    files = landing.files().where((F.col("kind") == SNAPSHOT) | dated)
+    landing = landing.parsed(files)
 
     def stage(feed: str) -> Callable[[], int]:
-        files = landing.files(feed).where((F.col("kind") == SNAPSHOT) | dated)
-        return lambda: wh.replace(f"{STAGE}.{feed}", cleaned_batches(landing, feed, files))
+        return lambda: wh.replace(f"{STAGE}.{feed}", cleaned_batches(landing, feed, files.where(F.col("feed") == feed)))
 
     with written_in_pieces(wh.spark):
         concurrently({feed: stage(feed) for feed in FEEDS})
@@ -206,6 +207,7 @@ def stage_batch(landing: Landing, wh: Warehouse, report_date: dt.date | str, qua
     Returns the rows staged per stage table.
     """
     day = as_date(report_date)
+    landing = landing.parsed(landing.files(None, INCREMENT, day))
 
     def stage(feed: str) -> Callable[[], int]:
         def run() -> int:

@@ -7,6 +7,7 @@ that each carry the header, so that several tasks read it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.schemas import ACTIVITY, FEEDS, ORDERS, RESEARCH
+from salesmart.session import concurrently, scratch_folder
 from salesmart.sources.csv_feed import read_feed_csv, split_feed_csv
 from salesmart.sources.landing import MANIFEST, Landing
 
@@ -47,6 +49,23 @@ class CsvLanding(Landing):
         """The landing itself: its files are apart already."""
         return self
 
+    def parsed(self, files: DataFrame) -> Landing:
+        """The rows of these files in Parquet tables.  Cleaning goes over them several
+        times, and parsing CSV is what takes long."""
+        spark = self.manifest.sparkSession
+        folder = scratch_folder(spark, "parsed-files")
+
+        def store(feed: str) -> Callable[[], DataFrame]:
+            def run() -> DataFrame:
+                rows = self.rows(feed, files.where(F.col("feed") == feed))
+                rows.write.parquet(f"{folder}/{feed}")
+                return spark.read.schema(rows.schema).parquet(f"{folder}/{feed}")
+
+            return run
+
+        stored = concurrently({feed: store(feed) for feed in (ORDERS, ACTIVITY, RESEARCH)})
+        return Landing(self.manifest, *stored.values(), _sizes=self._sizes)
+
     def set_unreadable_aside(self, quarantine: str) -> Landing:
         """Write the unreadable lines of all feeds to the Parquet table `quarantine`,
         with file and reason, and return a landing of the readable ones.  The table

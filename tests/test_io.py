@@ -9,6 +9,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart import jobs
 from salesmart.jobs import bootstrap, load_day, named_sales
 from salesmart.schemas import ORDERS, RESEARCH
 from salesmart.sources.csv_feed import bind_by_header, read_feed_csv
@@ -160,6 +161,26 @@ def test_warehouse_loads_from_csv_files(spark, scratch):
     assert {r[1]: r[-1] for r in got} == {10: "Green tea", 20: "Mug", 40: "Tea cup"}
 
 
+def test_csv_files_are_parsed_once_and_then_cleaned(spark, scratch, monkeypatch):
+    root, wh = tempfile.mkdtemp(prefix="csv-once-"), Warehouse(spark, f"{scratch}/once-{uuid.uuid4().hex}")
+    header = ["uniq_id", "date_time", "item_id", "quantity"]
+    # Made-up orders, two of them with the same row id.
+    write(root, "o.csv", ",".join(header) + "\na,2023-02-20 00:00:00,1,2.0\nb,2023-02-20 00:00:00,1,1\nb,2023-02-20 00:00:00,1,1\n")
+    day = dt.date.fromisoformat(REPORT_DATE)
+    spark.createDataFrame([("o.csv", ORDERS, "increment", day, None, header)], MANIFEST).write.parquet(f"{root}/feed_files.parquet")
+    read, clean = [], jobs.clean_feed
+
+    def watched(*args):
+        rows = clean(*args)
+        read.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(jobs, "clean_feed", watched)
+    wh.create()
+    assert [r.rows_staged for r in jobs.stage_increment(CsvLanding.open(spark, root), wh, day).collect()] == [1]
+    assert read and not [f for f in read if f.endswith(".csv")]
+
+
 def test_jdbc_round_trip_keeps_rows_and_text_exactly(spark):
     # Derby runs inside this process; the names are made up for the test.
     items = spark.createDataFrame([(1, "Tea"), (2, 'Mug "XL", red'), (3, None), (None, "Pot "), (4, "Ré")], "item_id bigint, item_name string")
