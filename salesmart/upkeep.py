@@ -17,7 +17,7 @@ from salesmart.jobs import backfilled_warehouse, load_day, scratch_warehouse, st
 from salesmart.plans.facts import activity_fact, sales_fact
 from salesmart.plans.staging import clean_feed
 from salesmart.schemas import FEEDS, STAGE_COLUMNS
-from salesmart.session import concurrently
+from salesmart.session import concurrently, scratch_folder, written_in_pieces
 from salesmart.sources.landing import INCREMENT, Landing
 from salesmart.warehouse import MART, Warehouse
 
@@ -48,32 +48,45 @@ def day_figures(sales: DataFrame, clicks: DataFrame, suffix: str) -> DataFrame:
     return sold.join(clicks.groupBy("date_id").agg(_total("click_number").alias(f"clicks{suffix}")), "date_id", "full")
 
 
+FIGURES = ("sales_rows", "units", "payment", "clicks")
+
+
+def late_days(stored: dict[str, DataFrame], fresh: dict[str, DataFrame]) -> DataFrame:
+    """The `date_id`s whose stored and recomputed facts differ, with their figures before
+    and after.
+
+    A day whose figures differ has changed.  Only the others are compared row by row.
+    """
+    before = day_figures(stored[SALES], stored[CLICKS], "_before")
+    days = before.join(day_figures(fresh[SALES], fresh[CLICKS], "_after"), "date_id", "full").fillna(0).checkpoint()
+    differs = reduce(Column.__or__, [F.col(f"{n}_before") != F.col(f"{n}_after") for n in FIGURES])
+    alike = F.broadcast(days.where(~differs).select("date_id"))
+    rows = [changed_days(*[facts[t].join(alike, "date_id", "left_semi") for facts in (stored, fresh)]) for t in (SALES, CLICKS)]
+    return days.where(differs).unionByName(days.join(rows[0].union(rows[1]), "date_id", "left_semi")).checkpoint()
+
+
 def restate_late_days(wh: Warehouse) -> DataFrame:
     """Recompute both facts over all staged rows and replace those days that differ
     from the stored facts; one row per such day with its figures before and after.
 
-    The recomputed facts and the report are checkpointed before anything is
+    The recomputed facts and the report are stored before anything is
     written.  A run after a failure finds the days still to do, and a second run
     finds none.  Facts without a day stay as they are.
     """
     calendar, staged = wh.read(f"{MART}.d_calendar"), wh.staged()
     stored = {t: wh.read(t).where(F.col("date_id").isNotNull()) for t in (SALES, CLICKS)}
     computed = {SALES: sales_fact(staged.orders, calendar), CLICKS: activity_fact(staged.activity, calendar)}
+    folder = scratch_folder(wh.spark, "restated")
 
     def keep(table: str):
-        return lambda: wh.conformed(table, computed[table].where(F.col("date_id").isNotNull())).checkpoint()
+        def run() -> DataFrame:
+            rows = wh.conformed(table, computed[table].where(F.col("date_id").isNotNull()))
+            rows.write.parquet(f"{folder}/{table}")
+            return wh.spark.read.schema(rows.schema).parquet(f"{folder}/{table}")
 
-    fresh = concurrently({t: keep(t) for t in computed})
-    # One row per calendar day at most, so it can be broadcast.
-    late = changed_days(stored[SALES], fresh[SALES]).union(changed_days(stored[CLICKS], fresh[CLICKS])).distinct().checkpoint()
-    before = day_figures(stored[SALES], stored[CLICKS], "_before")
-    after = day_figures(fresh[SALES], fresh[CLICKS], "_after")
-    names = [f"{n}{s}" for n in ("sales_rows", "units", "payment", "clicks") for s in ("_before", "_after")]
-    dated = late.join(calendar.select("date_id", F.to_date("fact_date").alias("fact_date")), "date_id")
-    report = dated.join(before, "date_id", "left").join(after, "date_id", "left").groupBy("fact_date")
-    report = report.agg(*[_total(n, MONEY if n.startswith("payment") else "bigint").alias(n) for n in names]).checkpoint()
+        return run
 
-    def restate(table: str):
+    def restate(table: str, late: DataFrame):
         def run() -> None:
             rows = fresh[table].join(F.broadcast(late), "date_id", "left_semi")
             # Days without any row left, looked up before their files change.
@@ -85,7 +98,14 @@ def restate_late_days(wh: Warehouse) -> DataFrame:
 
         return run
 
-    concurrently({t: restate(t) for t in fresh})
+    with written_in_pieces(wh.spark):
+        fresh = concurrently({t: keep(t) for t in computed})
+        # One row per calendar day at most, so it can be broadcast.
+        late = late_days(stored, fresh)
+        dated = late.join(calendar.select("date_id", F.to_date("fact_date").alias("fact_date")), "date_id").groupBy("fact_date")
+        names = [f"{n}{s}" for n in FIGURES for s in ("_before", "_after")]
+        report = dated.agg(*[_total(n, MONEY if n.startswith("payment") else "bigint").alias(n) for n in names]).checkpoint()
+        concurrently({t: restate(t, late.select("date_id")) for t in fresh})
     return report
 
 
